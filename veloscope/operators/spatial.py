@@ -210,7 +210,7 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
     kk = F.lit(float(k))
     cells = area_cells(areas, grid).persist()
     stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("edges")).alias("m")).first()
-    est_bytes = int(stats["n"] or 0) * 48 + int(stats["m"] or 0) * 40
+    est_bytes = int(stats["n"] or 0) * 96 + int(stats["m"] or 0) * 48
     if est_bytes <= broadcast_bytes:
         cells = F.broadcast(cells)
 

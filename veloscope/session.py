@@ -14,11 +14,16 @@ RUN_TS_CONF = "veloscope.run_ts"
 
 
 def build_session(app_name: str = "veloscope", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs are written for (UTC, AQE, no UI)."""
+                  shuffle_partitions: int = 8, driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the jobs are written for (UTC, AQE, no UI).
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs the tasks.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
         builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -27,6 +32,7 @@ def build_session(app_name: str = "veloscope", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
     )
