@@ -137,29 +137,26 @@ def write_coordinates_csv(areas: DataFrame, path: str) -> None:
      .partitionBy("country_slug").csv(path))
 
 
-def _split_csv_line(line: Column) -> Column:
+def _unquote(field: Column) -> Column:
+    """A CSV field without its surrounding quotes, doubled quotes undone."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_csv_line(line: Column) -> Column:
+    """Fields of one CSV line (commas inside quotes are kept), unquoted."""
     fields = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    return F.transform(fields, lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-                                                F.replace(F.substring(f, 2, F.length(f) - 2) if False else
-                                                          F.expr("substring(x, 2, length(x) - 2)"),
-                                                          F.lit('""'), F.lit('"'))).otherwise(f))
+    return F.transform(fields, _unquote)
 
 
 def read_area_summaries(spark: SparkSession, path: str) -> DataFrame:
-    """Stored per-area CSV files as (area_id, header array, value array), one row per file read."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", False).text(path)
+    """Stored per-area CSV files as area_id, header (array) and values (array), one row per file."""
+    files = spark.read.text(path, wholetext=True)
     lines = F.split(F.regexp_replace(F.col("value"), r"\n+$", ""), "\n")
     return files.select(F.col("area").cast("string").alias("area_id"),
-                        _unquote_all(F.get(lines, 0)).alias("header"),
-                        _unquote_all(F.get(lines, 1)).alias("values"))
-
-
-def _unquote_all(line: Column) -> Column:
-    fields = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    return F.transform(fields, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.replace(F.substring_index(F.substring_index(f, '"', -1 * (F.size(F.split(f, '"')) - 1)) if False else f, '"', 1), F.lit('""'), F.lit('"'))
-    ).otherwise(f))
+                        split_csv_line(F.get(lines, 0)).alias("header"),
+                        split_csv_line(F.get(lines, 1)).alias("values"))
 
 
 SUMMARY_HEADER_FIELDS = {h: f for f, h in CSV_HEADERS if f not in ("country", "city", "lat_lon", "run_date")}
@@ -181,6 +178,15 @@ def merge_summaries(files: DataFrame) -> DataFrame:
             .select("area_id", metric.alias("metric"), F.col("c.v").cast("double").alias("value")))
 
 
+def metric_names(breakdown: DataFrame) -> list[str]:
+    """The distinct breakdown metric names, type-* first, then surface-*, each sorted.
+
+    Only these labels reach the driver; they are the columns of the wide form.
+    """
+    names = [r["metric"] for r in breakdown.select("metric").distinct().collect()]
+    return sorted(names, key=lambda m: (not m.startswith("type-"), m))
+
+
 def wide_summary(summary: DataFrame, breakdown: DataFrame, metrics: list[str]) -> DataFrame:
     """One wide row per area: summary columns plus one column per metric (NULL where absent).
 
@@ -191,5 +197,3 @@ def wide_summary(summary: DataFrame, breakdown: DataFrame, metrics: list[str]) -
     rows = summary.join(per_area, "area_id", "left")
     return rows.select(*summary.columns, *[F.col("kv")[m].alias(m) for m in metrics])
 
-
-STRING = T.StringType()

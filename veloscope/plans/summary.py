@@ -52,3 +52,14 @@ def area_summary(areas: DataFrame, highways: DataFrame, facilities: DataFrame, r
 def sort_summaries(summary: DataFrame) -> DataFrame:
     """Summary rows ordered by country, then city (code-point order), then area_id."""
     return summary.orderBy("country", "city", "area_id")
+
+
+def summary_positions(summary: DataFrame) -> DataFrame:
+    """area_id, country, city and the 1-based position in (country, city, area_id) order.
+
+    A global row number needs one ordered pass; the input is one row per area, which the
+    catalog bounds, so the single sorted partition stays small.
+    """
+    from pyspark.sql import Window
+    w = Window.orderBy("country", "city", "area_id")
+    return summary.select("area_id", "country", "city", F.row_number().over(w).cast("int").alias("position"))
