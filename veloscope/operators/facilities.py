@@ -133,3 +133,27 @@ def type_metric(infra_type: Column, bidirectional: Column) -> Column:
     """'type-<infra_type>-bidirectional' or '-unidirectional'."""
     return F.concat_ws("-", F.lit("type"), infra_type,
                        F.when(bidirectional, F.lit("bidirectional")).otherwise(F.lit("unidirectional")))
+
+
+# Reference SQL (DuckDB) of the per-road tag jobs, over the LineString roads of the extract.
+def _roads_sql(select: str) -> str:
+    from ..sources.osm import _LINES_CTES
+    return f"WITH {_LINES_CTES} {select}"
+
+
+CYCLEWAY_TYPE_SQL = _roads_sql("""
+SELECT way_id, k AS tag_key, tags[k] AS tag_value,
+       CASE WHEN tags[k] IN ('track', 'opposite_track') THEN 'track'
+            WHEN tags[k] IN ('lane', 'opposite_lane') THEN 'lane'
+            WHEN tags[k] IN ('share_busway', 'opposite_share_busway') THEN 'busway' END AS infra_type
+FROM roads, unnest(['cycleway', 'cycleway:both', 'cycleway:left', 'cycleway:right']) AS u(k)
+WHERE tags[k] IS NOT NULL
+""")
+
+FACILITY_ATTRIBUTES_SQL = _roads_sql("""
+SELECT way_id, p AS prefix,
+       CASE WHEN p = '' THEN tags['oneway'] IS DISTINCT FROM 'yes' AND tags['oneway:bicycle'] IS DISTINCT FROM 'yes'
+            ELSE tags[p || 'oneway'] IS NOT DISTINCT FROM 'no' END AS bidirectional,
+       tags[p || 'surface'] AS surface, tags[p || 'smoothness'] AS smoothness
+FROM roads, unnest(['', 'cycleway:', 'cycleway:both:', 'cycleway:left:', 'cycleway:right:']) AS u(p)
+""")

@@ -239,12 +239,13 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
     t1 = F.least(F.lit(1.0), txh, tyh)
 
     # A portion lying on a cell border is reached from both neighbouring cells; only the cell
-    # holding the portion's midpoint keeps it.
+    # holding the portion's midpoint keeps it. A portion may be a single point (a segment
+    # touching the cell's border), which still matters when a polygon edge passes there.
     tm = (F.col("t0") + F.col("t1")) / 2
     owner = ((F.floor((x1 + tm * rx) * kk) == F.col("cx"))
              & (F.floor((y1 + tm * ry) * kk) == F.col("cy")))
     clipped = (j.select("*", t0.alias("t0"), t1.alias("t1"))
-               .where((F.col("t1") > F.col("t0")) & owner))
+               .where((F.col("t1") >= F.col("t0")) & owner))
 
     ts = F.filter(F.flatten(F.transform("edges", lambda e: _segment_edge_params(x1, y1, rx, ry, e))),
                   lambda t: (t >= F.col("t0")) & (t <= F.col("t1")))

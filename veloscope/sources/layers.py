@@ -142,3 +142,9 @@ def merge_layers(spark: SparkSession, path: str, name_filter: str, schema: T.Str
     """
     df = read_partitioned(spark, path, schema, {"country_slug": T.StringType(), "file": T.StringType()})
     return df.where(F.col("file").contains(name_filter)).select(*schema.fieldNames())
+
+
+# Reference SQL (DuckDB) of the split on the default attribute, over the regions table.
+DISTINCT_ATTRIBUTE_SQL = "SELECT DISTINCT CAST(CNTR_CODE AS VARCHAR) AS value FROM nuts_regions"
+SPLIT_BY_ATTRIBUTE_SQL = ("SELECT CAST(CNTR_CODE AS VARCHAR) AS value, count(*) AS n_rows "
+                          "FROM nuts_regions GROUP BY 1")

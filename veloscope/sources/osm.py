@@ -186,3 +186,73 @@ SELECT w.way_id,
 FROM w LEFT JOIN f ON f.way_id = w.way_id
 WHERE len(w.refs) < 2 OR f.missing_ref IS NOT NULL OR f.deleted_ref IS NOT NULL
 """
+
+# Current ways (cw), latest node states (ns) and assembled lines (lines), shared by the
+# statements below.
+_LINES_CTES = """
+cw AS (
+  SELECT way_id, version, changeset, ts, tags, refs FROM (
+    SELECT *, row_number() OVER (PARTITION BY way_id ORDER BY version DESC) AS rn FROM osm_ways)
+  WHERE rn = 1 AND visible),
+ns AS (
+  SELECT node_id, visible, lon, lat FROM (
+    SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY version DESC) AS rn FROM osm_nodes)
+  WHERE rn = 1),
+pts AS (
+  SELECT cw.way_id,
+         count(*) FILTER (WHERE ns.visible IS NULL OR NOT ns.visible) AS missing,
+         list(struct_pack(x := ns.lon, y := ns.lat) ORDER BY u.pos) AS line
+  FROM cw, unnest(cw.refs) WITH ORDINALITY AS u(ref, pos)
+  LEFT JOIN ns ON ns.node_id = u.ref
+  GROUP BY cw.way_id),
+lines AS (
+  SELECT cw.way_id, cw.tags, cw.refs,
+         coalesce(pts.missing, 0) AS missing_refs,
+         coalesce(pts.missing, 0) = 0 AND len(cw.refs) >= 2 AS ok,
+         pts.line
+  FROM cw LEFT JOIN pts USING (way_id)),
+assembled AS (
+  SELECT way_id, tags,
+         CASE WHEN NOT ok THEN NULL
+              WHEN len(refs) >= 4 AND refs[1] = refs[-1]
+                   AND (tags['area'] IS NOT DISTINCT FROM 'yes' OR map_contains(tags, 'building')
+                        OR map_contains(tags, 'landuse')) THEN 'Polygon'
+              ELSE 'LineString' END AS geom_type,
+         CASE WHEN ok THEN [line] END AS geometry,
+         CAST(missing_refs AS INTEGER) AS missing_refs
+  FROM lines),
+scanned AS (
+  SELECT way_id, tags['highway'] AS highway, geom_type, tags, geometry FROM assembled
+  WHERE geometry IS NOT NULL AND tags['highway'] IN (
+    'motorway', 'trunk', 'primary', 'secondary', 'tertiary', 'motorway_link', 'trunk_link',
+    'primary_link', 'secondary_link', 'tertiary_link', 'residential', 'living_street',
+    'cycleway', 'footway', 'path', 'pedestrian', 'track', 'service')),
+roads AS (SELECT * FROM scanned WHERE geom_type = 'LineString')
+"""
+
+ASSEMBLE_WAYS_SQL = f"WITH {_LINES_CTES} SELECT way_id, geom_type, tags, geometry, missing_refs FROM assembled"
+
+SCAN_HIGHWAYS_SQL = f"WITH {_LINES_CTES} SELECT * FROM scanned"
+
+KEEP_LINESTRINGS_SQL = f"WITH {_LINES_CTES} SELECT * FROM roads"
+
+PROJECT_TAGS_SQL = f"""WITH {_LINES_CTES}
+SELECT way_id, {", ".join(f"tags['{t}'] AS {column_name(t)}" for t in KEPT_TAGS)} FROM roads
+"""
+
+ROAD_CLASS_SQL = f"""WITH {_LINES_CTES}
+SELECT way_id, highway,
+       CASE WHEN highway IN ('motorway', 'trunk', 'primary', 'secondary', 'tertiary', 'motorway_link',
+                             'trunk_link', 'primary_link', 'secondary_link', 'tertiary_link') THEN 'main'
+            WHEN highway IN ('residential', 'living_street') THEN 'local'
+            ELSE 'active' END AS road_class
+FROM roads
+"""
+
+ONEWAY_STATUS_SQL = f"""WITH {_LINES_CTES}
+SELECT way_id, tags['oneway'] AS oneway, tags['oneway:bicycle'] AS oneway_bicycle,
+       CASE WHEN tags['oneway'] IS DISTINCT FROM 'yes' THEN 'twoway'
+            WHEN tags['oneway:bicycle'] IS NOT DISTINCT FROM 'no' THEN 'contra'
+            ELSE 'oneway' END AS direction
+FROM roads
+"""

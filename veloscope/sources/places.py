@@ -144,3 +144,36 @@ SELECT n.country, n.name,
         ORDER BY rank, osm_id LIMIT 1) AS osm_id
 FROM n
 """
+
+_RESOLVED_CTES = """
+e AS (SELECT country, trim(name) AS name, min(nullif(trim(osm_id), '')) AS pinned
+      FROM place_list WHERE catalog = 'eu' GROUP BY country, trim(name)),
+poly AS (SELECT * FROM gazetteer WHERE geom_type IN ('Polygon', 'MultiPolygon')),
+by_id AS (SELECT e.country, e.name, p.osm_id FROM e LEFT JOIN poly p ON p.osm_id = e.pinned
+          WHERE e.pinned IS NOT NULL),
+cand AS (SELECT e.country, e.name, p.osm_id, p.rank
+         FROM e JOIN poly p
+           ON lower(regexp_replace(trim(p.name), '\\s+', ' ', 'g')) = lower(regexp_replace(e.name, '\\s+', ' ', 'g'))
+          AND (p.country IS NULL OR p.country = e.country)
+         WHERE e.pinned IS NULL),
+by_name AS (SELECT e.country, e.name, arg_min(c.osm_id, (c.rank, c.osm_id)) AS osm_id
+            FROM e LEFT JOIN cand c ON c.country = e.country AND c.name = e.name
+            WHERE e.pinned IS NULL GROUP BY e.country, e.name),
+resolved AS (SELECT * FROM by_id UNION ALL SELECT * FROM by_name)
+"""
+
+UNION_BOUNDARIES_SQL = f"""WITH {_RESOLVED_CTES}
+SELECT g.osm_id AS area_id, l.country, l.name, g.lat, g.lon, g.geometry
+FROM (SELECT osm_id, arg_min(country, (country, name)) AS country, arg_min(name, (country, name)) AS name
+      FROM resolved WHERE osm_id IS NOT NULL GROUP BY osm_id) l
+JOIN gazetteer g USING (osm_id)
+"""
+
+GEOCODE_FAILURES_SQL = f"""WITH {_RESOLVED_CTES}
+SELECT e.country, e.name, e.pinned AS osm_id,
+       CASE WHEN e.pinned IS NULL THEN 'name_not_found'
+            WHEN g.osm_id IS NULL THEN 'id_not_found'
+            ELSE 'id_not_polygon' END AS reason
+FROM e JOIN resolved r ON r.country = e.country AND r.name = e.name AND r.osm_id IS NULL
+LEFT JOIN gazetteer g ON g.osm_id = e.pinned
+"""

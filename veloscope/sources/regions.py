@@ -88,3 +88,8 @@ def areas_of(spark: SparkSession, place_list: DataFrame, gazetteer: DataFrame, r
     if nuts_codes is not None:
         regions = regions.where(F.col("CNTR_CODE").isin(*nuts_codes))
     return cities.unionByName(nuts_areas(rename_nuts(regions))).select(*AREA_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the regions table as a view.
+SCAN_BOUNDARIES_SQL = "SELECT NUTS_ID, CNTR_CODE, NAME_LATN, geometry FROM nuts_regions"
+RENAME_NUTS_SQL = "SELECT NUTS_ID, CNTR_CODE AS country, NAME_LATN AS name, geometry FROM nuts_regions"
