@@ -72,6 +72,7 @@ class Store:
 
     spark: SparkSession
     root: str
+    fanout: int = 16
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -112,7 +113,12 @@ class Store:
         out = (rows.withColumn("country_slug", ascii_slug(F.col("country")))
                .select(*schema.fieldNames(), "country_slug")
                .withColumn("batch", F.lit(batch)))
-        (out.repartition("country_slug")
+        # Rows of one country go to up to ``fanout`` tasks (spread by a hash of the row's key),
+        # so a country holding a large share of the data is not written by a single task,
+        # while each task still writes few files.
+        key = [c for c in ("area_id", "way_id", "seq", "metric") if c in schema.fieldNames()]
+        spread = F.pmod(F.xxhash64(*key), F.lit(self.fanout))
+        (out.repartition("country_slug", spread)
          .write.mode("append").partitionBy("country_slug", "batch").parquet(self.path(name)))
 
     def stored(self, name: str) -> DataFrame:
