@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, GridSpec
+from ..session import materialize
 
 # Padding (degrees) added to the y-range of a segment within a cell column, so rounding in
 # the interpolation never drops a cell the segment passes through.
@@ -208,7 +209,7 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
     """
     k = grid.cells_per_degree
     kk = F.lit(float(k))
-    cells = area_cells(areas, grid).persist()
+    cells = materialize(area_cells(areas, grid), "area-cells")
     stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("edges")).alias("m")).first()
     est_bytes = int(stats["n"] or 0) * 96 + int(stats["m"] or 0) * 48
     if est_bytes <= broadcast_bytes:

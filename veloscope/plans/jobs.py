@@ -23,7 +23,7 @@ from ..operators import aggregates as A
 from ..operators import facilities as FAC
 from ..operators import spatial as SP
 from ..schemas import AREAS, FACILITIES, SUMMARY_COLUMNS
-from ..session import checkpoint_dir, new_run_dir, read_table, run_timestamp
+from ..session import materialize, new_run_dir, read_table, run_timestamp
 from ..sources import layers as L
 from ..sources import osm
 from ..sources import places as P
@@ -39,12 +39,12 @@ from . import summary as S
 def _freeze(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder: several consumers read it, and the long
     spatial lineage is cut so a lost executor does not replay it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "frozen")
 
 
 def _current_ways(spark: SparkSession, root: str) -> DataFrame:
-    return osm.current_ways(read_table(spark, root, "osm_ways"))
+    # Materialised once: line assembly and the road scan read it twice.
+    return _freeze(osm.current_ways(read_table(spark, root, "osm_ways")))
 
 
 def _node_states(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,8 @@ def _scanned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _roads(spark: SparkSession, root: str) -> DataFrame:
-    return osm.keep_linestrings(_scanned(spark, root))
+    # Materialised once: clipping, tag projection and every run stage read the roads.
+    return _freeze(osm.keep_linestrings(_scanned(spark, root)))
 
 
 def _catalog(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def _regions(spark: SparkSession, root: str, codes=None) -> DataFrame:
 
 def _city_areas(spark: SparkSession, root: str, run_ts: _dt.datetime, country: str | None = None) -> DataFrame:
     bounds = P.union_boundaries(_catalog(spark, root, country), read_table(spark, root, "gazetteer"))
-    return R.city_areas(bounds, run_ts).select(*R.AREA_COLUMNS)
+    return _freeze(R.city_areas(bounds, run_ts).select(*R.AREA_COLUMNS))
 
 
 def _nuts_areas(spark: SparkSession, root: str, codes=None) -> DataFrame:
@@ -79,7 +80,9 @@ def _nuts_areas(spark: SparkSession, root: str, codes=None) -> DataFrame:
 def _areas(spark: SparkSession, root: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Every area measured: the catalog's cities and all statistical regions."""
     ts = run_ts or run_timestamp(spark)
-    return _city_areas(spark, root, ts).unionByName(_nuts_areas(spark, root))
+    # Small (bounded by the catalog and the regions) and read by several branches of the
+    # spatial join, so it is materialised once.
+    return _freeze(_city_areas(spark, root, ts).unionByName(_nuts_areas(spark, root)))
 
 
 def _highways(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ from ..functions.text import ascii_slug
 from ..operators import aggregates as A
 from ..operators import facilities as FAC
 from ..schemas import AREAS, FACILITIES, HIGHWAYS, SUMMARY
-from ..session import checkpoint_dir
+from ..session import materialize
 from ..sources import layers as L
 from . import export as X
 from . import network as N
@@ -150,8 +150,7 @@ def pending_areas(store: Store, areas: DataFrame, overwrite: bool = False) -> Da
 def _pending(store: Store, areas: DataFrame, stage: str, overwrite: bool) -> DataFrame:
     """The areas still to do at ``stage``, frozen: later commits must not change the list."""
     todo = areas if overwrite else areas.join(store.committed(stage).select("area_id"), "area_id", "left_anti")
-    checkpoint_dir(store.spark)
-    return todo.checkpoint(eager=True)
+    return materialize(todo, f"pending-{stage}")
 
 
 def _has_rows(df: DataFrame) -> bool:

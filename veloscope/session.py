@@ -89,3 +89,15 @@ def run_timestamp(spark: SparkSession, run_ts: _dt.datetime | str | None = None)
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, computes the rows once (an eager
+    ``checkpoint`` runs its plan twice unless cached), and survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
