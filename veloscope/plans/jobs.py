@@ -42,9 +42,10 @@ def _freeze(df: DataFrame) -> DataFrame:
     return materialize(df, "frozen")
 
 
-def _current_ways(spark: SparkSession, root: str) -> DataFrame:
-    # Materialised once: line assembly and the road scan read it twice.
-    return _freeze(osm.current_ways(read_table(spark, root, "osm_ways")))
+def _current_ways(spark: SparkSession, root: str, reused: bool = True) -> DataFrame:
+    """The current ways; materialised once when ``reused`` (line assembly reads them twice)."""
+    ways = osm.current_ways(read_table(spark, root, "osm_ways"))
+    return _freeze(ways) if reused else ways
 
 
 def _node_states(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +105,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 def current_ways(spark: SparkSession, root: str) -> DataFrame:
     """One live row per way (latest version, deletions removed), stored as the current ways table."""
-    return _stored(_current_ways(spark, root), f"{new_run_dir(spark, 'current-ways')}/current_ways")
+    return _stored(_current_ways(spark, root, reused=False), f"{new_run_dir(spark, 'current-ways')}/current_ways")
 
 
 def current_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +146,7 @@ def quarantine_bad_ways(spark: SparkSession, root: str) -> DataFrame:
 def apply_way_changes(spark: SparkSession, root: str) -> DataFrame:
     """The current ways after upserting every change of the feed, merged into a stored table."""
     from ..streaming import changes as CH
-    base = _current_ways(spark, root)
+    base = _current_ways(spark, root, reused=False)
     changes = read_table(spark, root, "way_changes")
     table = CH.WayTable(spark, f"{new_run_dir(spark, 'way-upserts')}/ways")
     table.initialize(base)
