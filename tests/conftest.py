@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from veloscope.session import build_session  # noqa: E402
+from veloscope.session import build_session
 
 
 def data_dir(sf: str) -> str:

@@ -56,12 +56,14 @@ def test_equal_area(spark, polys, km2):
 
 
 def test_hole_is_subtracted(spark):
-    outer = _line = [[_sq(0.0, 0.0, 1.0, 1.0), _sq(0.25, 0.25, 0.75, 0.75)]]
-    df = spark.createDataFrame([(outer,)], f"g array<array<{POINTS}>>")
-    full = spark.createDataFrame([([[_sq(0.0, 0.0, 1.0, 1.0)]],)], f"g array<array<{POINTS}>>")
-    hole = spark.createDataFrame([([[_sq(0.25, 0.25, 0.75, 0.75)]],)], f"g array<array<{POINTS}>>")
-    area = lambda d: d.select(G.polygons_area_km2(F.col("g")).alias("a")).first().a
-    assert area(df) == pytest.approx(area(full) - area(hole), rel=1e-12)
+    def area(polygons):
+        df = spark.createDataFrame([(polygons,)], f"g array<array<{POINTS}>>")
+        return df.select(G.polygons_area_km2(F.col("g")).alias("a")).first().a
+
+    with_hole = area([[_sq(0.0, 0.0, 1.0, 1.0), _sq(0.25, 0.25, 0.75, 0.75)]])
+    full = area([[_sq(0.0, 0.0, 1.0, 1.0)]])
+    hole = area([[_sq(0.25, 0.25, 0.75, 0.75)]])
+    assert with_hole == pytest.approx(full - hole, rel=1e-12)
 
 
 def _inside(pt, rings):
