@@ -112,3 +112,20 @@ def test_fold_and_label(spark):
     r = df.select(fold_name(F.col("n")).alias("f"), lat_lon_label(F.col("lat"), F.col("lon")).alias("l")).first()
     assert r.f == "hemlinevte ssegor"
     assert r.l == "50.0, 0.0001"
+
+
+def _plain_repr(x: float) -> str:
+    import numpy as np
+    return np.format_float_positional(x, unique=True, trim="0")
+
+
+def test_plain_decimal_is_shortest_round_trip(spark):
+    import random
+    from veloscope.functions.text import plain_decimal
+    rng = random.Random(7)
+    values = [50.0, -7.371266550955403, 0.0001, 1e-7, 0.30000000000000004, 123456.789, -0.5, 0.0, 180.0]
+    values += [rng.uniform(-180, 180) for _ in range(300)] + [rng.uniform(-1e-3, 1e-3) for _ in range(100)]
+    values += [round(rng.uniform(-90, 90), rng.randint(0, 9)) for _ in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.s for r in df.select(plain_decimal(F.col("v")).alias("s")).collect()]
+    assert got == [_plain_repr(v) for v in values]

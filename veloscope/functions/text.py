@@ -5,11 +5,8 @@ from __future__ import annotations
 import unicodedata
 from functools import lru_cache
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Letters replaced before decomposition because they have no canonical decomposition.
 SLUG_PRE_REPLACE = {"Ł": "L", "ł": "l", "ß": "ss", " ": "_", "/": "_"}
@@ -83,21 +80,24 @@ def fold_name(col: Column | str) -> Column:
     return F.lower(F.regexp_replace(c, rf"{_WS}+", " "))
 
 
-@F.pandas_udf(T.StringType())
-def _plain_decimal(values: pd.Series) -> pd.Series:
-    out = []
-    for v in values:
-        if v is None or (isinstance(v, float) and np.isnan(v)):
-            out.append(None)
-        else:
-            out.append(np.format_float_positional(float(v), unique=True, trim="0"))
-    return pd.Series(out, dtype=object)
+# Decimal places tried for the plain form of a double; 25 covers every coordinate down to
+# 1e-9 degrees with full precision.
+MAX_DECIMALS = 25
 
 
 def plain_decimal(col: Column | str) -> Column:
-    """Shortest plain decimal (no exponent) that reads back as the same double: 50.0 → '50.0'."""
+    """Shortest plain decimal (no exponent) that reads back as the same double: 50.0 → '50.0'.
+
+    The value is printed with 1, 2, ... decimal places (correctly rounded) and the first text
+    that parses back to the same double is kept; fewest decimals is fewest digits here.
+    Everything stays a JVM expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return _plain_decimal(c.cast("double"))
+    v = c.cast("double")
+    candidates = [F.format_string(f"%.{d}f", v) for d in range(1, MAX_DECIMALS + 1)]
+    exact = [F.when(t.cast("double") == v, t) for t in candidates]
+    return F.when(v.isNull() | F.isnan(v), F.lit(None).cast("string")).otherwise(
+        F.coalesce(*exact, candidates[-1]))
 
 
 def lat_lon_label(lat: Column | str, lon: Column | str) -> Column:
