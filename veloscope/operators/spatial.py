@@ -250,7 +250,8 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
 
     ts = F.filter(F.flatten(F.transform("edges", lambda e: _segment_edge_params(x1, y1, rx, ry, e))),
                   lambda t: (t >= F.col("t0")) & (t <= F.col("t1")))
-    with_ts = clipped.select("*", ts.alias("ts"))
+    no_ts = F.array().cast("array<double>")
+    with_ts = clipped.select("*", F.when(F.size("edges") == 0, no_ts).otherwise(ts).alias("ts"))
     bps = F.array_sort(F.array_distinct(F.concat(F.array("t0", "t1"), F.col("ts"))))
     n = F.size(bps) - 1
     raw = F.zip_with(F.slice(bps, 1, n), F.slice(bps, 2, n),
@@ -268,8 +269,15 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
         return on_boundary | (F.col("center_in") != (flips % 2 == 1))
 
     ivs = F.filter(raw, lambda iv: (iv["hi"] > iv["lo"]) & inside(iv))
+    # Most rows fall in interior cells, which no polygon edge crosses: the whole portion in
+    # the cell is inside, and none of the per-edge array work is needed.
+    interior = F.size("edges") == 0
+    whole = F.when(F.col("t1") > F.col("t0"),
+                   F.array(F.struct(F.col("t0").alias("lo"), F.col("t1").alias("hi"))))
+    empty_ivs = F.array().cast("array<struct<lo:double,hi:double>>")
     return with_ts.select("area_id", "way_id", *extra, "part", "j", "x1", "y1", "x2", "y2",
-                          ivs.alias("ivs"), (F.size("ts") > 0).alias("touch"))
+                          F.when(interior, F.coalesce(whole, empty_ivs)).otherwise(ivs).alias("ivs"),
+                          (~interior & (F.size("ts") > 0)).alias("touch"))
 
 
 def roads_in_areas(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
