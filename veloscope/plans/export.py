@@ -43,7 +43,7 @@ def csv_number(value: Column) -> Column:
     return F.when(value.isNull(), F.lit("")).otherwise(F.format_string("%.3f", F.bround(value, 3)))
 
 
-def _summary_cells(with_facilities: Column) -> list[tuple[str, Column]]:
+def _summary_cells() -> list[tuple[str, Column]]:
     cells = []
     for field, header in CSV_HEADERS:
         col = F.col(field)
@@ -66,7 +66,7 @@ def summary_lines(summary: DataFrame, breakdown: DataFrame) -> DataFrame:
     rows = summary.join(metrics, "area_id", "left")
     has_fac = F.col("track_km").isNotNull()
     head, vals = [], []
-    for header, text in _summary_cells(has_fac):
+    for header, text in _summary_cells():
         field = HEADER_TO_FIELD[header]
         optional = field in FACILITY_FIELDS
         head.append(F.when(has_fac | F.lit(not optional), csv_field(F.lit(header))))
@@ -103,7 +103,7 @@ def write_sorted_csv(summary: DataFrame, breakdown: DataFrame, path: str, group_
             .join(per_area, "area_id", "left"))
     names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     base_head = F.array(*[F.lit(h) for _, h in CSV_HEADERS])
-    base_vals = F.array(*[t for _, t in _summary_cells(F.lit(True))])
+    base_vals = F.array(*[t for _, t in _summary_cells()])
     extra_vals = F.transform(names, lambda n: csv_number(F.col("kv")[n]))
     line = F.array_join(F.concat(base_vals, extra_vals), ",")
     header = F.array_join(F.concat(F.transform(base_head, csv_field), F.transform(names, csv_field)), ",")
