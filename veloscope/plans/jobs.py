@@ -502,6 +502,9 @@ def write_layer(spark: SparkSession, root: str) -> DataFrame:
     for name, geometry_type in (("boundaries", "MultiPolygon"), ("highways", "MultiLineString"),
                                 ("cycle_network", "MultiLineString")):
         layer = store.layer(name).drop("batch")
+        if name == "boundaries":
+            # The boundary layer is that of the catalog's cities; regions come from their own file.
+            layer = layer.where(F.col("area_kind") == "city")
         L.write_geojson_lines(layer, store.path(f"geojson/{name}"), geometry_type)
         c = L.layer_counts(layer, name)
         counts = c if counts is None else counts.unionByName(c)
