@@ -95,3 +95,29 @@ def test_geojson_lines(spark):
     line = json.loads(L.geojson_lines(df).first().value)
     assert line["geometry"] == {"type": "MultiLineString", "coordinates": [[[0.0, 1.0], [2.0, 3.0]]]}
     assert line["properties"] == {"area_id": "A", "way_id": 7}
+
+
+def test_regions_round_trip_through_geojson_lines(spark, sf01):
+    from veloscope.sources import regions as R
+    regions = R.scan_boundaries(spark, os.path.join(sf01, "nuts_regions.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="veloscope-geojson-"), "regions")
+    L.write_geojson_lines(regions, out, "MultiPolygon")
+    back = R.scan_boundaries_geojson(spark, out)
+    assert sorted(back.collect()) == sorted(regions.collect())
+    missing = R.scan_boundaries_geojson(spark, os.path.join(out, "absent"))
+    assert missing.count() == 0 and missing.columns == regions.columns
+
+
+def test_polygon_feature_becomes_multipolygon(spark):
+    from veloscope.sources import regions as R
+    out = os.path.join(tempfile.mkdtemp(prefix="veloscope-geojson-"), "one")
+    os.makedirs(out)
+    # A made-up region as a single Polygon feature.
+    feature = {"type": "Feature", "properties": {"NUTS_ID": "XZ1", "CNTR_CODE": "XZ", "NAME_LATN": "Ödland"},
+               "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}}
+    with open(os.path.join(out, "part-0.json"), "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(feature) + "\n")
+    row = R.scan_boundaries_geojson(spark, out).first()
+    assert row.NAME_LATN == "Ödland"
+    assert [[[(p.x, p.y) for p in ring] for ring in poly] for poly in row.geometry] == [
+        [[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]]]

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geodesy import polygons_area_km2
 from ..operators.spatial import representative_point
@@ -41,6 +42,43 @@ def scan_boundaries(spark: SparkSession, path: str, codes=None) -> DataFrame:
     return regions
 
 
+_FEATURE = T.StructType([
+    T.StructField("properties", T.StructType([
+        T.StructField("NUTS_ID", T.StringType()), T.StructField("CNTR_CODE", T.StringType()),
+        T.StructField("NAME_LATN", T.StringType())])),
+    # Coordinates are kept as JSON text here and parsed by geometry type below.
+    T.StructField("geometry", T.StructType([T.StructField("type", T.StringType()),
+                                            T.StructField("coordinates", T.StringType())])),
+])
+
+
+def _points(rings):
+    return F.transform(rings, lambda ring: F.transform(
+        ring, lambda p: F.struct(F.get(p, 0).alias("x"), F.get(p, 1).alias("y"))))
+
+
+def scan_boundaries_geojson(spark: SparkSession, path: str, codes=None) -> DataFrame:
+    """Regions stored as GeoJSON lines (one Feature per line), read into the fixed schema.
+
+    Polygon features become one-element multipolygons; a missing source yields zero rows.
+    """
+    if not _exists(spark, path):
+        log.info("Boundary file %s not found.", path)
+        return spark.createDataFrame([], NUTS)
+    f = F.from_json(F.col("value"), _FEATURE)
+    rows = spark.read.text(path).select(f.alias("f"))
+    coords = F.col("f.geometry.coordinates")
+    polygon = F.from_json(coords, "array<array<array<double>>>")
+    multi = F.from_json(coords, "array<array<array<array<double>>>>")
+    geometry = F.when(F.col("f.geometry.type") == "Polygon", F.array(_points(polygon))).otherwise(
+        F.transform(multi, _points))
+    out = rows.select(F.col("f.properties.NUTS_ID").alias("NUTS_ID"), F.col("f.properties.CNTR_CODE").alias("CNTR_CODE"),
+                      F.col("f.properties.NAME_LATN").alias("NAME_LATN"), geometry.alias("geometry"))
+    if codes is not None:
+        out = out.where(F.col("CNTR_CODE").isin(*codes))
+    return out
+
+
 def rename_nuts(regions: DataFrame) -> DataFrame:
     """NUTS_ID, country (= CNTR_CODE), name (= NAME_LATN), geometry."""
     return regions.select("NUTS_ID", F.col("CNTR_CODE").alias("country"),
