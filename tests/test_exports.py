@@ -121,3 +121,16 @@ def test_polygon_feature_becomes_multipolygon(spark):
     assert row.NAME_LATN == "Ödland"
     assert [[[(p.x, p.y) for p in ring] for ring in poly] for poly in row.geometry] == [
         [[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 0.0)]]]
+
+
+def test_place_list_from_json(spark):
+    from veloscope.sources.places import place_list_from_json
+    folder = tempfile.mkdtemp(prefix="veloscope-places-")
+    # A made-up catalog in the JSON shape: catalog -> country -> names or [name, id].
+    doc = {"eu": {"Kavelmoa": ["Nážikaţa", ["Rijklotra-Øő", "R3804389"]], "Önnistan": ["MARRIJK"]},
+           "non_eu": {"Velgenland": [["Åsgorsate", "R11277585"]]}}
+    with open(os.path.join(folder, "places.json"), "w", encoding="utf-8") as fh:
+        json.dump(doc, fh, ensure_ascii=False, indent=1)
+    rows = sorted(tuple(r) for r in place_list_from_json(spark, folder).collect())
+    assert rows == [("eu", "Kavelmoa", "Nážikaţa", None), ("eu", "Kavelmoa", "Rijklotra-Øő", "R3804389"),
+                    ("eu", "Önnistan", "MARRIJK", None), ("non_eu", "Velgenland", "Åsgorsate", "R11277585")]

@@ -16,6 +16,26 @@ from ..functions.text import ascii_slug, fold_name, trim_space
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
 
 
+def place_list_from_json(spark, path: str) -> DataFrame:
+    """Place lists kept as JSON, as rows of (catalog, country, name, osm_id).
+
+    Each file holds one object: catalog name to an object of country to a list whose entries
+    are a place name, or a two-element list [name, pinned id].
+    """
+    text = spark.read.text(path, wholetext=True)
+    parsed = F.from_json(F.col("value"), "map<string, map<string, array<string>>>")
+    countries = text.select(F.explode(parsed).alias("catalog", "countries"))
+    entries = (countries.select("catalog", F.explode("countries").alias("country", "entries"))
+               .select("catalog", "country", F.explode("entries").alias("entry")))
+    # A [name, id] pair arrives as its JSON text in the string-typed entry.
+    pair = F.from_json(F.col("entry"), "array<string>")
+    is_pair = F.trim(F.col("entry")).startswith("[")
+    return entries.select(
+        "catalog", "country",
+        F.when(is_pair, F.get(pair, 0)).otherwise(F.col("entry")).alias("name"),
+        F.when(is_pair, F.get(pair, 1)).alias("osm_id"))
+
+
 def place_catalog(place_list: DataFrame, catalog: str = "eu", country: str | None = None) -> DataFrame:
     """One row per distinct (catalog, country, trimmed name) of the chosen catalog.
 
