@@ -112,3 +112,50 @@ def test_cycleway_values_match_exactly(spark):
     from veloscope.functions.tags import cycleway_type
     got = [r.t for r in df.select(cycleway_type(F.col("v")).alias("t")).collect()]
     assert got == ["track", "track", "lane", None, None, "busway", "busway", None, None]
+
+
+TAG_VALUES = {
+    "highway": ["cycleway", "path", "footway", "residential", "living_street", "primary", "service", "Residential"],
+    "bicycle": ["designated", "yes", "no"],
+    "oneway": ["yes", "no", "-1", "Yes"],
+    "oneway:bicycle": ["yes", "no"],
+    "cyclestreet": ["yes"],
+    "bicycle_road": ["yes", "no"],
+    "cycleway": ["track", "lane", "opposite_lane", "share_busway", "no", "separate", " lane"],
+    "cycleway:both": ["track", "lane", "no"],
+    "cycleway:left": ["track", "opposite_track", "lane", "no"],
+    "cycleway:right": ["lane", "share_busway", "shared_lane"],
+    "cycleway:left:oneway": ["no", "yes"],
+    "cycleway:both:oneway": ["no"],
+}
+
+
+def test_facility_laws_on_generated_roads(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    road = st.fixed_dictionaries({}, optional={k: st.sampled_from(v) for k, v in TAG_VALUES.items()})
+    lengths = st.floats(min_value=0.001, max_value=5.0)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(road, lengths), min_size=1, max_size=60))
+    def check(roads):
+        rows = []
+        for i, (tags, km) in enumerate(roads, start=1):
+            values = {c: None for c in TAG_COLUMNS}
+            for k, v in tags.items():
+                values[k.replace(":", "_")] = v
+            rows.append(("A", i, *[values[c] for c in TAG_COLUMNS], km, None))
+        hw = spark.createDataFrame(rows, HIGHWAYS)
+        fac = FAC.extract_facilities(hw).collect()
+        per_road = {}
+        for f in fac:
+            per_road.setdefault(f.way_id, []).append(f)
+            assert f.scaled_length_km <= f.length_km
+        assert all(len(v) <= 2 for v in per_road.values())
+        assert all(sorted(f.seq for f in v) == list(range(len(v))) for v in per_road.values())
+        stats = A.road_stats(hw).first()
+        assert stats.local_contra_km + stats.local_oneway_km + stats.local_twoway_km == pytest.approx(stats.local_km)
+        assert 0 <= stats.ratio_contraflow <= 1
+
+    check()
