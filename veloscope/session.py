@@ -91,13 +91,50 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+class Scratch:
+    """Intermediate tables of one job, stored as Parquet under the cluster's shared folder.
+
+    A stored table cuts the lineage, is computed once and survives the loss of executors.
+    ``drop`` deletes a table as soon as nothing reads it any more; what a lazily evaluated
+    result still needs is deleted when the driver's JVM ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str = "job"):
+        self._spark = spark
+        self._root = os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
+        self._tables = 0
+        folder = self._path(self._root)
+        self._files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+
+    def _path(self, path: str):
+        return self._spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once and return it read back."""
+        self._tables += 1
+        path = os.path.join(self._root, f"table-{self._tables}")
+        df.write.parquet(path)
+        stored = self._spark.read.schema(df.schema).parquet(path)
+        stored.scratch_path = path
+        return stored
+
+    def drop(self, *stored: DataFrame) -> None:
+        """Delete tables that ``save`` of this object returned."""
+        for df in stored:
+            self._files.delete(self._path(df.scratch_path), True)
+
+    def drop_all(self) -> None:
+        """Delete every table of this object; for jobs whose result no longer reads them."""
+        self._files.delete(self._path(self._root), True)
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and return it read back.
 
     This cuts the lineage like a reliable checkpoint, computes the rows once (an eager
     ``checkpoint`` runs its plan twice unless cached), and survives the loss of executors.
+    The files are deleted when the driver's JVM ends.
     """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession, label).save(df)
