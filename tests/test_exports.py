@@ -43,7 +43,7 @@ def test_area_lines_have_their_own_headers(spark):
     lines = {r.area_id: r for r in X.summary_lines(summary, breakdown).collect()}
     head_a = lines["A"].header.split(",")
     assert head_a[:5] == ["Country", "City", '"Lat', ' Lon"', "Area"]
-    assert head_a[-3:] == ["surface-track-Asphalt", "surface-track-asphalt", "type-track-bidirectional"]
+    assert head_a[-3:] == ["type-track-bidirectional", "surface-track-Asphalt", "surface-track-asphalt"]
     assert "overview-cycle_tracks-km" not in lines["B"].header
     assert lines["A"].line.startswith('Kavelmoa,"Nážikaţa, Nord","1.5, 2.0",3.000,')
 
@@ -85,8 +85,10 @@ def test_per_area_files_merge_by_name(spark):
     L.write_area_files(rows, out, "cycle_network")
     L.write_area_files(rows.where(F.col("area_id") == "A"), out, "highways")
     schema = T.StructType([T.StructField("area_id", T.StringType()), T.StructField("way_id", T.LongType())])
-    assert L.merge_layers(spark, out, "-cycle_network", schema).count() == 3
-    assert L.merge_layers(spark, out, "-highways", schema).count() == 2
+    merged = out + "-merged"
+    assert L.merge_layers(spark, out, "-cycle_network", schema, merged).count() == 3
+    assert spark.read.parquet(merged).count() == 3
+    assert L.merge_layers(spark, out, "-highways", schema, merged + "-2").count() == 2
 
 
 def test_geojson_lines(spark):
@@ -134,3 +136,26 @@ def test_place_list_from_json(spark):
     rows = sorted(tuple(r) for r in place_list_from_json(spark, folder).collect())
     assert rows == [("eu", "Kavelmoa", "Nážikaţa", None), ("eu", "Kavelmoa", "Rijklotra-Øő", "R3804389"),
                     ("eu", "Önnistan", "MARRIJK", None), ("non_eu", "Velgenland", "Åsgorsate", "R11277585")]
+
+
+def test_wide_names_that_differ_in_case_stay_apart(spark):
+    summary = spark.createDataFrame([("A",), ("B",)], "area_id string")
+    breakdown = spark.createDataFrame(
+        [("A", "surface-track-asphalt", 1.0), ("A", "surface-track-Asphalt", 2.0), ("B", "type-track-bidirectional", 3.0)],
+        "area_id string, metric string, km double")
+    wide = X.wide_summary(summary, breakdown, X.metric_names(breakdown)).orderBy("area_id")
+    assert wide.columns == ["area_id", "type-track-bidirectional", "surface-track-Asphalt", "surface-track-asphalt~2"]
+    assert [tuple(r) for r in wide.collect()] == [("A", None, 2.0, 1.0), ("B", 3.0, None, None)]
+
+
+def test_area_without_summary_empties_its_file_and_ids_keep_their_zeros(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="veloscope-csv-"), "csv")
+    areas = spark.createDataFrame([("01", "Kv"), ("02", "Kv")], "area_id string, country string")
+    lines = areas.select("*", F.lit('City,"Local Roads"').alias("header"), F.lit("x,").alias("line"))
+    X.write_area_summaries(lines, out, areas)
+    assert {r.area_id for r in X.read_area_summaries(spark, out).collect()} == {"01", "02"}
+    X.write_area_summaries(lines.where("area_id = '01'"), out, areas)
+    files = X.read_area_summaries(spark, out)
+    assert [r.area_id for r in files.collect()] == ["01"]
+    # A column that is present but empty is kept, without a value.
+    assert [tuple(r) for r in X.merge_summaries(files).collect()] == [("01", "Local Roads", None)]

@@ -30,7 +30,7 @@ def test_refresh_equals_full_run_over_changed_ways(spark, sf001):
     nodes = osm.node_states(read_table(spark, sf001, "osm_nodes"))
     changes = read_table(spark, sf001, "way_changes")
 
-    table = CH.WayTable(spark, os.path.join(tmp, "ways"), 4)
+    table = CH.WayTable(spark, os.path.join(tmp, "ways"))
     table.initialize(base)
     store = RUN.Store(spark, os.path.join(tmp, "measure"))
     RUN.run_measurement(store, areas, osm.keep_linestrings(osm.scan_highways(table.current(), nodes)), RUN_TS)

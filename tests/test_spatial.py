@@ -105,3 +105,30 @@ def test_matches_brute_force_on_tables(brute_force, cells):
     assert set(got_len) == set(want_len)
     for key, km in want_len.items():
         assert got_len[key] == pytest.approx(km, rel=1e-6, abs=1e-9)
+
+
+def _box(x0, y0, x1, y1):
+    return [[(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]]
+
+
+def test_area_is_the_union_of_its_polygons(spark):
+    """Overlapping, nested and edge-sharing polygons, with the pieces written down by hand."""
+    areas = spark.createDataFrame(
+        [("overlap", [_box(0.0, 0.0, 0.06, 0.04), _box(0.04, 0.0, 0.1, 0.04)]),
+         ("nested", [_box(0.0, 1.0, 0.1, 1.04), _box(0.03, 1.01, 0.07, 1.03)]),
+         ("shared", [_box(0.0, 2.0, 0.05, 2.04), _box(0.05, 2.0, 0.1, 2.04)])],
+        "area_id string, geometry array<array<array<struct<x:double,y:double>>>>")
+    roads = spark.createDataFrame(
+        [(1, [[(0.045, 0.02), (0.055, 0.02)]]), (2, [[(-0.02, 0.02), (0.12, 0.02)]]),
+         (3, [[(0.04, 1.02), (0.06, 1.02)]]), (4, [[(-0.02, 1.02), (0.12, 1.02)]]),
+         (5, [[(-0.02, 2.02), (0.12, 2.02)]])],
+        "way_id long, geometry array<array<struct<x:double,y:double>>>")
+    whole = {("overlap", 1): (0.045, 0.055), ("overlap", 2): (0.0, 0.1), ("nested", 3): (0.04, 0.06),
+             ("nested", 4): (0.0, 0.1), ("shared", 5): (0.0, 0.1)}
+    for cells in (16, 64, 150):
+        pieces = {(r.area_id, r.way_id): r.geometry
+                  for r in SP.clip_roads(areas, roads, SP.GridSpec(cells_per_degree=cells)).collect()}
+        assert set(pieces) == set(whole)
+        for key, (left, right) in whole.items():
+            assert len(pieces[key]) == 1, key
+            assert pieces[key][0][0].x == pytest.approx(left) and pieces[key][0][-1].x == pytest.approx(right)

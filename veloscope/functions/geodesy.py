@@ -1,9 +1,9 @@
 """WGS84 measurements as Spark column expressions.
 
-* Distances are ellipsoidal geodesics. Short segments (under 0.01 degree in both directions,
-  which is nearly every road segment) use the mid-latitude form
-  ``hypot(M·Δφ, N·cos φm·Δλ)``, accurate to about 1e-10 relative there; longer ones use
-  Vincenty's inverse formula, iterated a fixed number of times inside one ``aggregate``.
+* Distances are ellipsoidal geodesics by Vincenty's inverse formula, iterated a fixed number of
+  times inside one ``aggregate``; every round gains a factor of about 300, so a few are exact to
+  rounding for any road. Quick estimates use the mid-latitude form
+  ``hypot(M·Δφ, N·cos φm·Δλ)``.
 * Areas use the cylindrical equal-area projection on the authalic latitude
   (x = a·λ, y = a·q(φ)/2, Snyder 1987), and a shoelace sum per ring.
 
@@ -24,8 +24,7 @@ WGS84_B = WGS84_A * (1.0 - WGS84_F)
 WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 WGS84_E = math.sqrt(WGS84_E2)
 
-SHORT_SEGMENT_DEG = 0.01
-VINCENTY_ITERATIONS = 12
+VINCENTY_ITERATIONS = 6
 _RAD = math.pi / 180.0
 
 
@@ -80,11 +79,7 @@ def _vincenty_distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column)
 
 def distance_km(p: Column, q: Column) -> Column:
     """Geodesic distance in km between points ``p`` and ``q`` (structs with x = lon, y = lat)."""
-    lon1, lat1, lon2, lat2 = p["x"], p["y"], q["x"], q["y"]
-    short = (F.abs(lon2 - lon1) <= SHORT_SEGMENT_DEG) & (F.abs(lat2 - lat1) <= SHORT_SEGMENT_DEG)
-    meters = F.when(short, _midlat_distance_m(lon1, lat1, lon2, lat2)).otherwise(
-        _vincenty_distance_m(lon1, lat1, lon2, lat2))
-    return meters / F.lit(1000.0)
+    return _vincenty_distance_m(p["x"], p["y"], q["x"], q["y"]) / F.lit(1000.0)
 
 
 def planar_distance_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
@@ -117,8 +112,8 @@ def ring_area_m2(ring: Column) -> Column:
     """Unsigned area of one closed ring on the authalic cylindrical equal-area projection."""
     pts = F.transform(ring, lambda p: F.struct((p["x"] * F.lit(WGS84_A * _RAD)).alias("x"),
                                                _authalic_y(p["y"]).alias("y")))
-    x0 = pts[0]["x"]
-    y0 = pts[0]["y"]
+    x0 = F.get(pts, 0)["x"]
+    y0 = F.get(pts, 0)["y"]
     n = F.greatest(F.size(pts) - 1, F.lit(0))
     cross = F.zip_with(
         F.slice(pts, 1, n), F.slice(pts, 2, n),
@@ -127,8 +122,11 @@ def ring_area_m2(ring: Column) -> Column:
 
 
 def polygons_area_km2(polygons: Column) -> Column:
-    """Area in km² of a (multi)polygon: each shell minus its holes, polygons added."""
+    """Area in km² of a (multi)polygon: each shell minus its holes, polygons added.
+
+    A polygon without rings has no area, so the whole gets null.
+    """
     def polygon_area(rings: Column) -> Column:
         holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
-        return ring_area_m2(rings[0]) - F.aggregate(holes, F.lit(0.0), lambda acc, r: acc + ring_area_m2(r))
+        return ring_area_m2(F.get(rings, 0)) - F.aggregate(holes, F.lit(0.0), lambda acc, r: acc + ring_area_m2(r))
     return F.aggregate(polygons, F.lit(0.0), lambda acc, rings: acc + polygon_area(rings)) / F.lit(1e6)

@@ -80,21 +80,22 @@ def fold_name(col: Column | str) -> Column:
     return F.lower(F.regexp_replace(c, rf"{_WS}+", " "))
 
 
-# Decimal places tried for the plain form of a double; 25 covers every coordinate down to
-# 1e-9 degrees with full precision.
-MAX_DECIMALS = 25
+# Digits that always tell a double apart from its neighbours, and one to spare for rounding.
+DOUBLE_DIGITS = 18
 
 
 def plain_decimal(col: Column | str) -> Column:
     """Shortest plain decimal (no exponent) that reads back as the same double: 50.0 → '50.0'.
 
-    The value is printed with 1, 2, ... decimal places (correctly rounded) and the first text
-    that parses back to the same double is kept; fewest decimals is fewest digits here.
+    The value is printed with 1, 2, ... significant digits (correctly rounded, at least one
+    decimal place) and the first text that parses back to the same double is kept.
     Everything stays a JVM expression.
     """
     c = F.col(col) if isinstance(col, str) else col
     v = c.cast("double")
-    candidates = [F.format_string(f"%.{d}f", v) for d in range(1, MAX_DECIMALS + 1)]
+    size = F.coalesce(F.floor(F.log10(F.abs(v))), F.lit(0))
+    places = [F.greatest(F.lit(k) - size, F.lit(1)).cast("string") for k in range(DOUBLE_DIGITS)]
+    candidates = [F.call_function("format_string", F.concat(F.lit("%."), p, F.lit("f")), v) for p in places]
     exact = [F.when(t.cast("double") == v, t) for t in candidates]
     return F.when(v.isNull() | F.isnan(v), F.lit(None).cast("string")).otherwise(
         F.coalesce(*exact, candidates[-1]))

@@ -80,6 +80,14 @@ def surface_breakdown(facilities: DataFrame, types=SURFACE_STAT_TYPES) -> DataFr
             .select("area_id", F.concat_ws("-", F.lit("surface"), "infra_type", "surface").alias("metric"), "km"))
 
 
+def smoothness_breakdown(facilities: DataFrame) -> DataFrame:
+    """area_id, metric 'smoothness-<type>-<raw smoothness or unknown>', km (scaled), for every type."""
+    smoothness = F.coalesce(F.col("smoothness"), F.lit("unknown"))
+    return (facilities.groupBy("area_id", "infra_type", smoothness.alias("smoothness"))
+            .agg(F.sum("scaled_length_km").alias("km"))
+            .select("area_id", F.concat_ws("-", F.lit("smoothness"), "infra_type", "smoothness").alias("metric"), "km"))
+
+
 def summary_breakdown(facilities: DataFrame) -> DataFrame:
     """Long table of both breakdowns: area_id, metric, km."""
     return type_direction_breakdown(facilities).unionByName(surface_breakdown(facilities))

@@ -74,28 +74,29 @@ def _cells_of_segment(x1: Column, y1: Column, x2: Column, y2: Column, k: int) ->
 
 
 def polygon_edges(areas: DataFrame) -> DataFrame:
-    """One row per non-degenerate polygon edge: area_id, ax, ay, bx, by."""
-    rings = (areas.select("area_id", F.explode("geometry").alias("rings"))
-             .select("area_id", F.explode("rings").alias("ring")))
+    """One row per non-degenerate polygon edge: area_id, poly (its polygon's place), ax, ay, bx, by."""
+    rings = (areas.select("area_id", F.posexplode("geometry").alias("poly", "rings"))
+             .select("area_id", "poly", F.explode("rings").alias("ring")))
     n = F.greatest(F.size("ring") - 1, F.lit(0))
     edges = F.zip_with(F.slice("ring", 1, n), F.slice("ring", 2, n),
                        lambda a, b: F.struct(a["x"].alias("ax"), a["y"].alias("ay"),
                                              b["x"].alias("bx"), b["y"].alias("by")))
-    return (rings.select("area_id", F.explode(edges).alias("e"))
-            .select("area_id", "e.*")
+    return (rings.select("area_id", "poly", F.explode(edges).alias("e"))
+            .select("area_id", "poly", "e.*")
             .where(~((F.col("ax") == F.col("bx")) & (F.col("ay") == F.col("by")))))
 
 
 def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
-    """Interior and boundary cells of every area: area_id, cx, cy, center_in, edges.
+    """Interior and boundary cells of every area: area_id, cx, cy, edges, around.
 
-    ``edges`` lists struct(ax, ay, bx, by) of the polygon edges passing through the cell
-    (empty for interior cells); ``center_in`` tells whether the cell centre is inside.
+    ``edges`` lists struct(poly, ax, ay, bx, by) of the polygon edges passing through the cell
+    (empty for interior cells); ``around`` lists the polygons that hold the cell's centre.
+    An area is the union of its polygons, which may overlap, so each is followed on its own.
     """
     k = grid.cells_per_degree
     kk = F.lit(float(k))
     edges = polygon_edges(areas)
-    edge = F.struct("ax", "ay", "bx", "by")
+    edge = F.struct("poly", "ax", "ay", "bx", "by")
 
     boundary = (edges
                 .select("area_id", edge.alias("e"),
@@ -108,13 +109,13 @@ def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
     lo_y, hi_y = F.least("ay", "by"), F.greatest("ay", "by")
     rows = _ascending(F.ceil(lo_y * kk - F.lit(0.5)), F.floor(hi_y * kk - F.lit(0.5)))
     crossings = (edges
-                 .select("area_id", "ax", "ay", "bx", "by", F.explode(rows).alias("cy"))
+                 .select("area_id", "poly", "ax", "ay", "bx", "by", F.explode(rows).alias("cy"))
                  .withColumn("yc", (F.col("cy") + F.lit(0.5)) / kk)
                  .where((F.col("ay") > F.col("yc")) != (F.col("by") > F.col("yc")))
-                 .select("area_id", "cy",
+                 .select("area_id", "poly", "cy",
                          (F.col("ax") + (F.col("yc") - F.col("ay")) * (F.col("bx") - F.col("ax"))
                           / (F.col("by") - F.col("ay"))).alias("xi")))
-    row_xs = crossings.groupBy("area_id", "cy").agg(F.array_sort(F.collect_list("xi")).alias("xs"))
+    row_xs = crossings.groupBy("area_id", "cy", "poly").agg(F.array_sort(F.collect_list("xi")).alias("xs"))
 
     # Interior cells: centres strictly between crossing pairs (x0, x1), (x2, x3), ...
     pairs = F.transform(_ascending(F.lit(0), (F.size("xs") / 2).cast("int") - 1),
@@ -124,18 +125,21 @@ def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
     interior = (row_xs
                 .select("area_id", "cy", F.explode(pairs).alias("p"))
                 .select("area_id", "cy", F.explode(_ascending(first_cx, last_cx)).alias("cx"))
-                .select("area_id", "cx", "cy"))
+                .select("area_id", "cx", "cy").distinct())
 
     center_x = (F.col("cx") + F.lit(0.5)) / kk
-    boundary_status = (boundary.join(row_xs, ["area_id", "cy"], "left")
+    rows_of_polygons = row_xs.groupBy("area_id", "cy").agg(F.collect_list(F.struct("poly", "xs")).alias("rows"))
+    right_of_center = F.filter("rows", lambda row: F.size(F.filter(row["xs"], lambda x: x > center_x)) % 2 == 1)
+    no_polygons = F.array().cast("array<int>")
+    boundary_status = (boundary.join(rows_of_polygons, ["area_id", "cy"], "left")
                        .select("area_id", "cx", "cy", "edges",
-                               (F.coalesce(F.size(F.filter(F.coalesce("xs", F.array().cast("array<double>")),
-                                                           lambda x: x > center_x)), F.lit(0)) % 2 == 1)
-                               .alias("center_in")))
+                               F.coalesce(F.transform(right_of_center, lambda row: row["poly"]), no_polygons)
+                               .alias("around")))
     interior_only = (interior.join(boundary.select("area_id", "cx", "cy"), ["area_id", "cx", "cy"], "left_anti")
                      .select("area_id", "cx", "cy",
-                             F.array().cast("array<struct<ax:double,ay:double,bx:double,by:double>>").alias("edges"),
-                             F.lit(True).alias("center_in")))
+                             F.array().cast("array<struct<poly:int,ax:double,ay:double,bx:double,by:double>>")
+                             .alias("edges"),
+                             no_polygons.alias("around")))
     return boundary_status.unionByName(interior_only)
 
 
@@ -251,7 +255,8 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
     ts = F.filter(F.flatten(F.transform("edges", lambda e: _segment_edge_params(x1, y1, rx, ry, e))),
                   lambda t: (t >= F.col("t0")) & (t <= F.col("t1")))
     no_ts = F.array().cast("array<double>")
-    with_ts = clipped.select("*", F.when(F.size("edges") == 0, no_ts).otherwise(ts).alias("ts"))
+    with_ts = clipped.select("*", F.when(F.size("edges") == 0, no_ts).otherwise(ts).alias("ts"),
+                             F.array_union("around", F.transform("edges", lambda e: e["poly"])).alias("polygons"))
     bps = F.array_sort(F.array_distinct(F.concat(F.array("t0", "t1"), F.col("ts"))))
     n = F.size(bps) - 1
     raw = F.zip_with(F.slice(bps, 1, n), F.slice(bps, 2, n),
@@ -264,9 +269,13 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
         mx = x1 + tm * rx
         my = y1 + tm * ry
         on_boundary = F.exists("edges", lambda e: _on_edge(mx, my, e))
-        flips = F.aggregate("edges", F.lit(0),
-                            lambda acc, e: acc + F.when(_crosses_path(ccx, ccy, mx, my, e), 1).otherwise(0))
-        return on_boundary | (F.col("center_in") != (flips % 2 == 1))
+
+        def within(poly) -> Column:
+            flips = F.aggregate("edges", F.lit(0), lambda acc, e: acc + F.when(
+                (e["poly"] == poly) & _crosses_path(ccx, ccy, mx, my, e), 1).otherwise(0))
+            return F.array_contains("around", poly) != (flips % 2 == 1)
+
+        return on_boundary | F.exists("polygons", within)
 
     ivs = F.filter(raw, lambda iv: (iv["hi"] > iv["lo"]) & inside(iv))
     # Most rows fall in interior cells, which no polygon edge crosses: the whole portion in

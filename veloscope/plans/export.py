@@ -42,6 +42,11 @@ def csv_number(value: Column) -> Column:
     return F.when(value.isNull(), F.lit("")).otherwise(F.format_string("%.3f", F.bround(value, 3)))
 
 
+def _in_metric_order(metric: Column) -> Column:
+    """Sort key of breakdown columns: type-* first, then the others, each by name."""
+    return F.struct((~metric.startswith("type-")).alias("later"), metric.alias("metric"))
+
+
 def _summary_cells() -> list[tuple[str, Column]]:
     cells = []
     for field, header in CSV_HEADERS:
@@ -61,7 +66,8 @@ def summary_lines(summary: DataFrame, breakdown: DataFrame) -> DataFrame:
     metric order (type-* first, then surface-*).
     """
     metrics = (breakdown.groupBy("area_id")
-               .agg(F.array_sort(F.collect_list(F.struct("metric", "km"))).alias("m")))
+               .agg(F.array_sort(F.collect_list(F.struct(
+                   _in_metric_order(F.col("metric")).alias("order"), "metric", "km"))).alias("m")))
     rows = summary.join(metrics, "area_id", "left")
     has_fac = F.col("track_km").isNotNull()
     head, vals = [], []
@@ -70,7 +76,8 @@ def summary_lines(summary: DataFrame, breakdown: DataFrame) -> DataFrame:
         optional = field in FACILITY_FIELDS
         head.append(F.when(has_fac | F.lit(not optional), csv_field(F.lit(header))))
         vals.append(F.when(has_fac | F.lit(not optional), text))
-    m = F.coalesce(F.col("m"), F.array().cast("array<struct<metric:string,km:double>>"))
+    m = F.coalesce(F.col("m"), F.array().cast(
+        "array<struct<order:struct<later:boolean,metric:string>,metric:string,km:double>>"))
     head_extra = F.transform(m, lambda e: csv_field(e["metric"]))
     vals_extra = F.transform(m, lambda e: csv_number(e["km"]))
     header_line = F.array_join(F.concat(F.filter(F.array(*head), lambda x: x.isNotNull()), head_extra), ",")
@@ -78,8 +85,14 @@ def summary_lines(summary: DataFrame, breakdown: DataFrame) -> DataFrame:
     return rows.select("area_id", "country", header_line.alias("header"), value_line.alias("line"))
 
 
-def write_area_summaries(lines: DataFrame, path: str) -> None:
-    """One CSV file per area (header and one row) under ``country_slug=<slug>/area=<area_id>``."""
+def write_area_summaries(lines: DataFrame, path: str, areas: DataFrame | None = None) -> None:
+    """One CSV file per area (header and one row) under ``country_slug=<slug>/area=<area_id>``.
+
+    Of the measured ``areas`` (area_id, country), those without a summary get an empty file in
+    place of an earlier one.
+    """
+    if areas is not None:
+        lines = areas.select("area_id", "country").join(lines.drop("country"), "area_id", "left")
     text = lines.select(F.concat_ws("\n", "header", "line").alias("value"),
                         ascii_slug(F.col("country")).alias("country_slug"), F.col("area_id").alias("area"))
     (text.repartition("country_slug", "area")
@@ -95,7 +108,8 @@ def write_sorted_csv(summary: DataFrame, breakdown: DataFrame, path: str, group_
     """
     slug = ascii_slug(F.col(group_col))
     metrics = breakdown.join(summary.select("area_id", slug.alias("country_slug")), "area_id")
-    per_group = metrics.groupBy("country_slug").agg(F.array_sort(F.collect_set("metric")).alias("names"))
+    per_group = metrics.groupBy("country_slug").agg(F.transform(
+        F.array_sort(F.collect_set(_in_metric_order(F.col("metric")))), lambda o: o["metric"]).alias("names"))
     per_area = breakdown.groupBy("area_id").agg(F.map_from_entries(F.collect_list(F.struct("metric", "km"))).alias("kv"))
     rows = (summary.withColumn("country_slug", slug)
             .join(per_group, "country_slug", "left")
@@ -151,9 +165,10 @@ def split_csv_line(line: Column) -> Column:
 
 def read_area_summaries(spark: SparkSession, path: str) -> DataFrame:
     """Stored per-area CSV files as area_id, header (array) and values (array), one row per file."""
-    files = spark.read.text(path, wholetext=True)
+    schema = "value string, country_slug string, area string"
+    files = spark.read.schema(schema).text(path, wholetext=True).where(F.trim(F.col("value"), F.lit("\n")) != "")
     lines = F.split(F.regexp_replace(F.col("value"), r"\n+$", ""), "\n")
-    return files.select(F.col("area").cast("string").alias("area_id"),
+    return files.select(F.col("area").alias("area_id"),
                         split_csv_line(F.get(lines, 0)).alias("header"),
                         split_csv_line(F.get(lines, 1)).alias("values"))
 
@@ -165,7 +180,7 @@ def merge_summaries(files: DataFrame) -> DataFrame:
     """Long form of stored per-area summaries: area_id, metric, value for every numeric column present.
 
     Base columns are named as in the summary (main_km, ...); breakdown columns keep their
-    metric name. Nothing is summed or deduplicated.
+    metric name. A column that is present but empty gives a null. Nothing is summed or deduplicated.
     """
     cells = files.select("area_id", F.explode(F.arrays_zip(F.col("header").alias("h"),
                                                            F.col("values").alias("v"))).alias("c"))
@@ -173,8 +188,9 @@ def merge_summaries(files: DataFrame) -> DataFrame:
     mapping = F.create_map(*[x for h, f in SUMMARY_HEADER_FIELDS.items() for x in (F.lit(h), F.lit(f))])
     metric = F.coalesce(mapping[name], name)
     text_cols = ("Country", "City", "Lat, Lon", "Date")
-    return (cells.where(~name.isin(*text_cols) & (F.col("c.v") != ""))
-            .select("area_id", metric.alias("metric"), F.col("c.v").cast("double").alias("value")))
+    value = F.when(F.col("c.v") != "", F.col("c.v")).cast("double")
+    return (cells.where(~name.isin(*text_cols))
+            .select("area_id", metric.alias("metric"), value.alias("value")))
 
 
 def metric_names(breakdown: DataFrame) -> list[str]:
@@ -186,13 +202,25 @@ def metric_names(breakdown: DataFrame) -> list[str]:
     return sorted(names, key=lambda m: (not m.startswith("type-"), m))
 
 
+def column_names(metrics: list[str]) -> list[str]:
+    """Column names of the metrics: of names that differ only in case, all but the first get ~2, ~3, ..."""
+    seen: dict[str, int] = {}
+    names = []
+    for metric in metrics:
+        seen[metric.lower()] = seen.get(metric.lower(), 0) + 1
+        names.append(metric if seen[metric.lower()] == 1 else f"{metric}~{seen[metric.lower()]}")
+    return names
+
+
 def wide_summary(summary: DataFrame, breakdown: DataFrame, metrics: list[str]) -> DataFrame:
     """One wide row per area: summary columns plus one column per metric (NULL where absent).
 
     ``metrics`` are the pivot labels, collected by the caller; only labels reach the driver.
+    Spark tells columns apart without regard to case, so see ``column_names`` for their names.
     """
     per_area = (breakdown.groupBy("area_id")
                 .agg(F.map_from_entries(F.collect_list(F.struct("metric", "km"))).alias("kv")))
     rows = summary.join(per_area, "area_id", "left")
-    return rows.select(*summary.columns, *[F.col("kv")[m].alias(m) for m in metrics])
+    return rows.select(*summary.columns, *[
+        F.col("kv")[m].alias(name) for m, name in zip(metrics, column_names(metrics))])
 

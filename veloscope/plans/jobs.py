@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import SCANNED_ROADS
 from ..functions import geodesy as G
 from ..functions import text as T
 from ..functions.text import ascii_slug
@@ -53,7 +54,9 @@ def _node_states(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scanned(spark: SparkSession, root: str) -> DataFrame:
-    return osm.scan_highways(_current_ways(spark, root), _node_states(spark, root))
+    ways = osm.current_ways(read_table(spark, root, "osm_ways"))
+    scanned = ways.where(F.col("tags").getItem("highway").isin(*SCANNED_ROADS))
+    return osm.scan_highways(_freeze(scanned), _node_states(spark, root))
 
 
 def _roads(spark: SparkSession, root: str) -> DataFrame:
@@ -257,8 +260,7 @@ def boundary_layer(spark: SparkSession, root: str) -> DataFrame:
     """The stored city boundary layer (with surface and download date) and coordinates CSV."""
     store = RUN.Store(spark, new_run_dir(spark, "boundaries"))
     run_ts = run_timestamp(spark)
-    RUN.run_measurement(store, _city_areas(spark, root, run_ts), _roads(spark, root), run_ts,
-                        stop_after="boundary")
+    RUN.run_measurement(store, _city_areas(spark, root, run_ts), None, run_ts, stop_after="boundary")
     layer = store.layer("boundaries").select(*AREAS.fieldNames())
     X.write_coordinates_csv(layer, store.path("coordinates_csv"))
     return layer
@@ -367,6 +369,11 @@ def summary_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return A.summary_breakdown(_facilities(spark, root))
 
 
+def smoothness_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled facility km of every area by type and raw smoothness."""
+    return A.smoothness_breakdown(_facilities(spark, root))
+
+
 def attach_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     """Road and facility statistics side by side, one row per area with roads."""
     return _attached(spark, root)
@@ -404,8 +411,10 @@ def highway_network(spark: SparkSession, root: str) -> DataFrame:
     return store.layer("highways").drop("country_slug", "batch")
 
 
-def _report(spark: SparkSession, root: str, areas: DataFrame, label: str, overall: bool) -> DataFrame:
-    store = RUN.Store(spark, new_run_dir(spark, label))
+def _report(spark: SparkSession, root: str, areas: DataFrame, label: str, overall: bool,
+            folder: str | None) -> DataFrame:
+    """Measure ``areas`` in the store ``folder``; areas that it already holds are not done again."""
+    store = RUN.Store(spark, folder or new_run_dir(spark, label))
     result = RUN.run_measurement(store, areas, _roads(spark, root), run_timestamp(spark))
     X.write_sorted_csv(result.summary, result.breakdown, store.path("country_csv"))
     if overall:
@@ -419,22 +428,26 @@ def first_country(spark: SparkSession, root: str) -> str | None:
     return row["c"] if row else None
 
 
-def country_report(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
-    """The whole measurement for one catalog country (default: the first), sorted summary rows."""
+def country_report(spark: SparkSession, root: str, country: str | None = None,
+                   folder: str | None = None) -> DataFrame:
+    """The whole measurement for one catalog country (default: the first), sorted summary rows.
+
+    ``folder`` names a store, so that a second run skips the areas which the first one finished.
+    """
     country = country if country is not None else first_country(spark, root)
     areas = _city_areas(spark, root, run_timestamp(spark), country)
-    return _report(spark, root, areas, "country", overall=False)
+    return _report(spark, root, areas, "country", False, folder)
 
 
-def all_countries_report(spark: SparkSession, root: str) -> DataFrame:
-    """The whole measurement for every catalog country, merged and sorted."""
+def all_countries_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The whole measurement for every catalog country, merged and sorted; resumes in ``folder``."""
     areas = _city_areas(spark, root, run_timestamp(spark))
-    return _report(spark, root, areas, "all-countries", overall=True)
+    return _report(spark, root, areas, "all-countries", True, folder)
 
 
-def nuts_report(spark: SparkSession, root: str, codes=None) -> DataFrame:
-    """The measurement for the statistical regions of ``codes`` (all present by default)."""
-    return _report(spark, root, _nuts_areas(spark, root, codes), "nuts", overall=False)
+def nuts_report(spark: SparkSession, root: str, codes=None, folder: str | None = None) -> DataFrame:
+    """The measurement for the regions of ``codes`` (all present by default); resumes in ``folder``."""
+    return _report(spark, root, _nuts_areas(spark, root, codes), "nuts", False, folder)
 
 
 def run_status_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -61,9 +61,13 @@ OUTCOMES = (("boundary", ("downloaded", "skipped", "failed")),
 _PARTS = {"country_slug": T.StringType(), "batch": T.StringType()}
 
 
-def new_batch_id() -> str:
-    """Batch ids sort in creation order: zero-padded epoch milliseconds, then a random suffix."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def new_batch_id(after: str | None = None) -> str:
+    """A batch id that sorts behind ``after``: zero-padded epoch milliseconds, then a random suffix.
+
+    Where the clock is behind the one that made ``after``, counting goes on from there.
+    """
+    number = max(int(time.time() * 1000), int(after.split("-")[0]) + 1 if after else 0)
+    return f"{number:015d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,6 @@ class Store:
 
     spark: SparkSession
     root: str
-    fanout: int = 16
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -93,6 +96,10 @@ class Store:
         latest = rows.groupBy("area_id").agg(F.max_by(F.struct("country", "status", "batch"), "batch").alias("s"))
         return latest.select("area_id", "s.country", "s.status", "s.batch")
 
+    def next_batch(self) -> str:
+        """The id of a new batch, which sorts behind all committed ones."""
+        return new_batch_id(self.status_rows().agg(F.max("batch")).first()[0])
+
     def commit(self, stage: str, batch: str, statuses: DataFrame) -> None:
         """Append the status rows of one stage batch; the batch's layer rows become visible."""
         (statuses.select("area_id", "country", "status")
@@ -113,12 +120,8 @@ class Store:
         out = (rows.withColumn("country_slug", ascii_slug(F.col("country")))
                .select(*schema.fieldNames(), "country_slug")
                .withColumn("batch", F.lit(batch)))
-        # Rows of one country go to up to ``fanout`` tasks (spread by a hash of the row's key),
-        # so a country holding a large share of the data is not written by a single task,
-        # while each task still writes few files.
-        key = [c for c in ("area_id", "way_id", "seq", "metric") if c in schema.fieldNames()]
-        spread = F.pmod(F.xxhash64(*key), F.lit(self.fanout))
-        (out.repartition("country_slug", spread)
+        # A country's rows come together, and adaptive execution splits large countries by size.
+        (out.hint("rebalance", "country_slug")
          .write.mode("append").partitionBy("country_slug", "batch").parquet(self.path(name)))
 
     def stored(self, name: str) -> DataFrame:
@@ -186,7 +189,7 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
     # Boundary stage: store new areas; stored areas keep their stored download date.
     todo = _pending(store, areas, "boundary", overwrite)
     if _has_rows(todo):
-        batch = new_batch_id()
+        batch = store.next_batch()
         store.write_layer("boundaries", todo, batch)
         store.commit("boundary", batch, todo.select("area_id", "country", F.lit("downloaded").alias("status")))
     statuses.append(todo.select("area_id", "country", F.lit("boundary").alias("stage"),
@@ -200,7 +203,7 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
     # Highway stage: clip and measure the pending areas' roads.
     todo = _pending(store, stored_areas, "highways", overwrite)
     if _has_rows(todo):
-        batch = new_batch_id()
+        batch = store.next_batch()
         hw = N.highway_network(todo, roads, settings)
         store.write_layer("highways", hw, batch, country=todo)
         written = store.stored("highways").where(F.col("batch") == batch).select("area_id").distinct()
@@ -217,7 +220,7 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
     # Facility stage: the cycle network layer, from the stored highways.
     todo = _pending(store, stored_areas, "facilities", overwrite)
     if _has_rows(todo):
-        batch = new_batch_id()
+        batch = store.next_batch()
         hw = store.layer("highways").join(todo.select("area_id"), "area_id", "left_semi")
         fac = FAC.extract_facilities(hw, with_geometry=True)
         store.write_layer("cycle_network", fac, batch, country=todo)
@@ -230,7 +233,7 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
     # Summary stage: indicator rows and breakdowns, stored and exported per area.
     todo = _pending(store, stored_areas, "summary", overwrite)
     if _has_rows(todo):
-        batch = new_batch_id()
+        batch = store.next_batch()
         ids = todo.select("area_id")
         hw = store.layer("highways").join(ids, "area_id", "left_semi")
         fac = store.layer("cycle_network").join(ids, "area_id", "left_semi")
@@ -240,7 +243,7 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
         store.write_layer("breakdown", breakdown, batch, country=todo)
         new_summary = store.stored("summary").where(F.col("batch") == batch).drop("batch")
         new_breakdown = store.stored("breakdown").where(F.col("batch") == batch).drop("batch")
-        X.write_area_summaries(X.summary_lines(new_summary, new_breakdown), store.path("summary_csv"))
+        X.write_area_summaries(X.summary_lines(new_summary, new_breakdown), store.path("summary_csv"), todo)
         store.commit("summary", batch, _road_status(store, todo))
     statuses.append(_this_run(store, "summary", todo))
     statuses.append(skipped("summary", todo))

@@ -43,7 +43,7 @@ def area_summary(areas: DataFrame, highways: DataFrame, facilities: DataFrame, r
     stats = attach_breakdowns(A.road_stats(highways), A.facility_stats(facilities))
     meta = areas.select("area_id", "area_kind", "country", F.col("name").alias("city"),
                         lat_lon_label(F.col("lat"), F.col("lon")).alias("lat_lon"), "area_km2")
-    run_date = F.date_format(F.lit(run_ts).cast("timestamp"), RUN_DATE_FORMAT)
+    run_date = F.date_format(F.lit(run_ts.isoformat(" ")).cast("timestamp"), RUN_DATE_FORMAT)
     return (stats.join(meta, "area_id")
             .select("area_id", "area_kind", "country", "city", "lat_lon", "area_km2",
                     run_date.alias("run_date"), *SUMMARY_COLUMNS[7:]))

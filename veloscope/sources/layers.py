@@ -35,18 +35,6 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
-def with_country_slug(df: DataFrame, country_col: str = "country") -> DataFrame:
-    return df.withColumn("country_slug", ascii_slug(F.col(country_col)))
-
-
-def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("country_slug",)) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .parquet(path))
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
                      partitions: dict[str, T.DataType] | None = None) -> DataFrame:
     """Read a partitioned layer with a fixed schema; a layer never written gives zero rows."""
@@ -131,17 +119,21 @@ def read_split(spark: SparkSession, path: str, schema: T.StructType, attribute:
 def write_area_files(df: DataFrame, path: str, suffix: str) -> None:
     """Store one file set per area, named ``<area slug>-<suffix>`` (the per-area layout)."""
     named = df.withColumn("file", F.concat(ascii_slug(F.col("area_name")), F.lit("-" + suffix)))
-    (named.drop("area_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (named.drop("area_name").hint("rebalance", "country_slug", "file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("country_slug", "file").parquet(path))
 
 
-def merge_layers(spark: SparkSession, path: str, name_filter: str, schema: T.StructType) -> DataFrame:
-    """Union of the stored per-area files whose name contains ``name_filter``; no deduplication.
+def merge_layers(spark: SparkSession, path: str, name_filter: str, schema: T.StructType,
+                 out: str) -> DataFrame:
+    """Union of the stored per-area files whose name contains ``name_filter``, written to ``out``.
+
+    Rows are not deduplicated; the merged layer is returned as read back.
 
     Partition pruning on the file-name column keeps the scan to the matching files.
     """
     df = read_partitioned(spark, path, schema, {"country_slug": T.StringType(), "file": T.StringType()})
-    return df.where(F.col("file").contains(name_filter)).select(*schema.fieldNames())
+    df.where(F.col("file").contains(name_filter)).select(*schema.fieldNames()).write.parquet(out)
+    return spark.read.schema(schema).parquet(out)
 
 
 # Reference SQL (DuckDB) of the split on the default attribute, over the regions table.

@@ -38,10 +38,17 @@ def scan_boundaries(spark: SparkSession, path: str, codes=None) -> DataFrame:
         return spark.createDataFrame([], NUTS)
     regions = spark.read.schema(NUTS).parquet(path)
     if codes is not None:
+        _note_absent(regions, codes, path)
         regions = regions.where(F.col("CNTR_CODE").isin(*codes))
     return regions
 
 
+def _note_absent(regions: DataFrame, codes, path: str) -> None:
+    found = regions.where(F.col("CNTR_CODE").isin(*codes)).select("CNTR_CODE").distinct().collect()
+    for code in sorted(set(codes) - {r["CNTR_CODE"] for r in found}):
+        log.info("Boundary file %s has no regions of %s.", path, code)
+
+
 _FEATURE = T.StructType([
     T.StructField("properties", T.StructType([
         T.StructField("NUTS_ID", T.StringType()), T.StructField("CNTR_CODE", T.StringType()),
@@ -111,23 +118,12 @@ def area_km2(gazetteer: DataFrame, regions: DataFrame) -> DataFrame:
 
 def city_areas(boundaries: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Resolved city boundaries as areas: download date is the run's day at 00:00."""
-    day = _dt.datetime(run_ts.year, run_ts.month, run_ts.day)
     return boundaries.select(
         "area_id", F.lit("city").alias("area_kind"), "country", "name",
-        F.lit(day).cast("timestamp").alias("downloaded"),
+        F.lit(run_ts.date().isoformat()).cast("timestamp").alias("downloaded"),
         polygons_area_km2(F.col("geometry")).alias("area_km2"), "lat", "lon", "geometry")
 
 
-def areas_of(spark: SparkSession, place_list: DataFrame, gazetteer: DataFrame, regions: DataFrame,
-             run_ts: _dt.datetime, catalog: str = "eu", nuts_codes=None) -> DataFrame:
-    """All areas measured by default: the catalog's cities and the regions of ``nuts_codes`` (all if None)."""
-    entries = P.place_catalog(place_list, catalog)
-    cities = city_areas(P.union_boundaries(entries, gazetteer), run_ts)
-    if nuts_codes is not None:
-        regions = regions.where(F.col("CNTR_CODE").isin(*nuts_codes))
-    return cities.unionByName(nuts_areas(rename_nuts(regions))).select(*AREA_COLUMNS)
-
-
 # Reference SQL (DuckDB) over the regions table as a view.
 SCAN_BOUNDARIES_SQL = "SELECT NUTS_ID, CNTR_CODE, NAME_LATN, geometry FROM nuts_regions"
 RENAME_NUTS_SQL = "SELECT NUTS_ID, CNTR_CODE AS country, NAME_LATN AS name, geometry FROM nuts_regions"
