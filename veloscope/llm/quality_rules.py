@@ -173,9 +173,13 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, min_precision: fl
             inside &= found[1].holds(table)
         choices = [(_precision(rule[:k], table, bad, prune), -k, rule[:k])
                    for k in range(1, len(rule) + 1)]
-        if not choices or max(choices)[0] < min_precision:
+        if not choices:
             break
-        rules.append(max(choices)[2])
+        rule = max(choices)[2]
+        caught = covers(rule, table) & prune
+        if not caught.any() or bad[caught].mean() < min_precision:
+            break
+        rules.append(rule)
         left &= ~covers(rules[-1], table)
     return rules
 
