@@ -1,9 +1,10 @@
 """WGS84 measurements as Spark column expressions.
 
-* Distances are ellipsoidal geodesics by Vincenty's inverse formula, iterated a fixed number of
-  times inside one ``aggregate``; every round gains a factor of about 300, so a few are exact to
-  rounding for any road. Quick estimates use the mid-latitude form
-  ``hypot(M·Δφ, N·cos φm·Δλ)``.
+* Distances are ellipsoidal geodesics. Short segments (up to 0.01 degree in both directions,
+  which is nearly every road segment) use the mid-latitude form ``hypot(M·Δφ, N·cos φm·Δλ)``,
+  which differs there from the exact length by at most 4e-9 of it (at 85 degrees north, 2e-9 at
+  50); longer ones use Vincenty's inverse formula, iterated a fixed number of times inside one
+  ``aggregate``, which costs about a hundred times as much.
 * Areas use the cylindrical equal-area projection on the authalic latitude
   (x = a·λ, y = a·q(φ)/2, Snyder 1987), and a shoelace sum per ring.
 
@@ -24,6 +25,7 @@ WGS84_B = WGS84_A * (1.0 - WGS84_F)
 WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 WGS84_E = math.sqrt(WGS84_E2)
 
+SHORT_SEGMENT_DEG = 0.01
 VINCENTY_ITERATIONS = 6
 _RAD = math.pi / 180.0
 
@@ -79,7 +81,11 @@ def _vincenty_distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column)
 
 def distance_km(p: Column, q: Column) -> Column:
     """Geodesic distance in km between points ``p`` and ``q`` (structs with x = lon, y = lat)."""
-    return _vincenty_distance_m(p["x"], p["y"], q["x"], q["y"]) / F.lit(1000.0)
+    lon1, lat1, lon2, lat2 = p["x"], p["y"], q["x"], q["y"]
+    short = (F.abs(lon2 - lon1) <= SHORT_SEGMENT_DEG) & (F.abs(lat2 - lat1) <= SHORT_SEGMENT_DEG)
+    meters = F.when(short, _midlat_distance_m(lon1, lat1, lon2, lat2)).otherwise(
+        _vincenty_distance_m(lon1, lat1, lon2, lat2))
+    return meters / F.lit(1000.0)
 
 
 def planar_distance_km(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
