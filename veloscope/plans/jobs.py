@@ -466,6 +466,14 @@ def run_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return RUN.status_counts(place_status, area_status)
 
 
+def area_status_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the measurement of every area ended, and why where it failed; resumes in ``folder``."""
+    store = RUN.Store(spark, folder or new_run_dir(spark, "area-status"))
+    areas = _areas(spark, root)
+    RUN.run_measurement(store, areas, _roads(spark, root), run_timestamp(spark))
+    return RUN.area_statuses(store, areas)
+
+
 def sort_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Position of every area in the merged summary order (country, city, area_id)."""
     rows = all_countries_report(spark, root)

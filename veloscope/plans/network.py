@@ -1,4 +1,4 @@
-"""The clipped, measured highway network of every area, and the area statuses it implies."""
+"""The clipped, measured highway network of every area."""
 
 from __future__ import annotations
 
@@ -6,26 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Settings
+from ..functions.boundaries import boundary_fault
 from ..functions.geodesy import line_length_km
 from ..operators import spatial as S
 from ..schemas import TAG_COLUMNS
 from ..sources import osm
 
 
-def linestring_roads(osm_ways: DataFrame, osm_nodes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """LineString road features of the scanned classes, from the raw extract."""
-    ways = osm.current_ways(osm_ways)
-    nodes = osm.node_states(osm_nodes)
-    return osm.keep_linestrings(osm.scan_highways(ways, nodes, settings.vocabulary.scanned))
-
-
 def highway_network(areas: DataFrame, roads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row per (area, road) that keeps length after clipping.
 
     Columns: area_id, way_id, the 26 kept tag columns, length_km (WGS84) and geometry
-    (the clipped pieces). A road meeting two areas appears in both.
+    (the clipped pieces). A road meeting two areas appears in both. Areas with a faulty boundary
+    are left out.
     """
-    clipped = S.clip_roads(areas.select("area_id", "geometry"), roads.select("way_id", "geometry"), settings.grid)
+    sound = areas.where(boundary_fault(F.col("geometry")).isNull())
+    clipped = S.clip_roads(sound.select("area_id", "geometry"), roads.select("way_id", "geometry"), settings.grid)
     measured = (clipped.select("area_id", "way_id", line_length_km(F.col("geometry")).alias("length_km"), "geometry")
                 .where(F.col("length_km") > 0))
     tags = osm.project_tags(roads, settings.vocabulary.kept_tags)
@@ -33,13 +29,6 @@ def highway_network(areas: DataFrame, roads: DataFrame, settings: Settings = DEF
             .select("area_id", "way_id", *TAG_COLUMNS, "length_km", "geometry"))
 
 
-def network_status(areas: DataFrame, highways: DataFrame) -> DataFrame:
-    """area_id, status: 'processed' when the area has highway rows, else 'empty'."""
-    done = highways.select("area_id").distinct().withColumn("has", F.lit(True))
-    return (areas.select("area_id").join(done, "area_id", "left")
-            .select("area_id", F.when(F.col("has"), F.lit("processed")).otherwise(F.lit("empty")).alias("status")))
-
-
 def approx_road_km(areas: DataFrame, roads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Quick main and local road km per area: area_id, main_km, local_km.
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT, Settings
+from ..functions.boundaries import boundary_fault
 from ..functions.text import ascii_slug
 from ..operators import aggregates as A
 from ..operators import facilities as FAC
@@ -96,6 +97,10 @@ class Store:
         latest = rows.groupBy("area_id").agg(F.max_by(F.struct("country", "status", "batch"), "batch").alias("s"))
         return latest.select("area_id", "s.country", "s.status", "s.batch")
 
+    def finished(self, stage: str) -> DataFrame:
+        """area_id of every area that is done at ``stage``; failed ones are to be tried again."""
+        return self.committed(stage).where("status <> 'failed'").select("area_id")
+
     def next_batch(self) -> str:
         """The id of a new batch, which sorts behind all committed ones."""
         return new_batch_id(self.status_rows().agg(F.max("batch")).first()[0])
@@ -138,11 +143,11 @@ class Store:
 
 
 def pending_areas(store: Store, areas: DataFrame, overwrite: bool = False) -> DataFrame:
-    """stage, area_id of every area of the work list without a committed status at that stage."""
+    """stage, area_id of every area of the work list that is not finished at that stage."""
     ids = areas.select("area_id")
     out = []
     for stage in STAGES:
-        todo = ids if overwrite else ids.join(store.committed(stage).select("area_id"), "area_id", "left_anti")
+        todo = ids if overwrite else ids.join(store.finished(stage), "area_id", "left_anti")
         out.append(todo.select(F.lit(stage).alias("stage"), "area_id"))
     result = out[0]
     for part in out[1:]:
@@ -152,7 +157,7 @@ def pending_areas(store: Store, areas: DataFrame, overwrite: bool = False) -> Da
 
 def _pending(store: Store, areas: DataFrame, stage: str, overwrite: bool) -> DataFrame:
     """The areas still to do at ``stage``, frozen: later commits must not change the list."""
-    todo = areas if overwrite else areas.join(store.committed(stage).select("area_id"), "area_id", "left_anti")
+    todo = areas if overwrite else areas.join(store.finished(stage), "area_id", "left_anti")
     return materialize(todo, f"pending-{stage}")
 
 
@@ -175,9 +180,10 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
     """Measure ``areas`` (the AREAS columns) against ``roads`` (LineString roads with tags), resumably.
 
     Returns the committed summary and breakdown rows of the work list, and per stage the
-    status of every area in this run: 'downloaded' or 'skipped' at the boundary stage,
-    'processed', 'empty' or 'skipped' at the others. ``stop_after`` ends the run after the
-    named stage (used to hand a run over between jobs).
+    status of every area in this run: 'downloaded', 'skipped' or 'failed' at the boundary stage,
+    'processed', 'empty', 'skipped' or 'failed' at the others. An area with a faulty boundary
+    fails alone, and later runs try it again. ``stop_after`` ends the run after the named stage
+    (used to hand a run over between jobs).
     """
     work = areas.select("area_id", "country")
     statuses = []
@@ -191,9 +197,10 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
     if _has_rows(todo):
         batch = store.next_batch()
         store.write_layer("boundaries", todo, batch)
-        store.commit("boundary", batch, todo.select("area_id", "country", F.lit("downloaded").alias("status")))
-    statuses.append(todo.select("area_id", "country", F.lit("boundary").alias("stage"),
-                                F.lit("downloaded").alias("status")))
+        sound = boundary_fault(F.col("geometry")).isNull()
+        store.commit("boundary", batch, todo.select(
+            "area_id", "country", F.when(sound, "downloaded").otherwise("failed").alias("status")))
+    statuses.append(_this_run(store, "boundary", todo))
     statuses.append(skipped("boundary", todo))
     stored_areas = (store.layer("boundaries").join(work.select("area_id"), "area_id", "left_semi")
                     .select(*AREAS.fieldNames()))
@@ -207,10 +214,12 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
         hw = N.highway_network(todo, roads, settings)
         store.write_layer("highways", hw, batch, country=todo)
         written = store.stored("highways").where(F.col("batch") == batch).select("area_id").distinct()
-        status = (todo.select("area_id", "country")
+        status = (todo.select("area_id", "country", "geometry")
                   .join(written.withColumn("has", F.lit(True)), "area_id", "left")
                   .select("area_id", "country",
-                          F.when(F.col("has"), F.lit("processed")).otherwise(F.lit("empty")).alias("status")))
+                          F.when(F.col("has"), F.lit("processed"))
+                          .when(boundary_fault(F.col("geometry")).isNotNull(), F.lit("failed"))
+                          .otherwise(F.lit("empty")).alias("status")))
         store.commit("highways", batch, status)
     statuses.append(_this_run(store, "highways", todo))
     statuses.append(skipped("highways", todo))
@@ -251,11 +260,11 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
 
 
 def _road_status(store: Store, todo: DataFrame) -> DataFrame:
-    """'processed' for areas whose committed highway status is processed, else 'empty'."""
+    """The committed highway status of each area; 'empty' without one."""
     hw = store.committed("highways").select("area_id", F.col("status").alias("hw"))
     return (todo.select("area_id", "country").join(hw, "area_id", "left")
             .select("area_id", "country",
-                    F.when(F.col("hw") == "processed", F.lit("processed")).otherwise(F.lit("empty")).alias("status")))
+                    F.coalesce("hw", F.lit("empty")).alias("status")))
 
 
 def _this_run(store: Store, stage: str, todo: DataFrame) -> DataFrame:
@@ -275,6 +284,19 @@ def _result(store: Store, work: DataFrame, statuses: list[DataFrame]) -> RunResu
     return RunResult(summary=summary, breakdown=breakdown, statuses=all_status)
 
 
+def area_statuses(store: Store, areas: DataFrame) -> DataFrame:
+    """area_id, area_kind, country, name, status, reason, n_roads of every area of a stored run.
+
+    ``reason`` says what is wrong with the boundary of a failed area.
+    """
+    roads = store.layer("highways").groupBy("area_id").agg(F.count("*").alias("n_roads"))
+    return (areas.join(store.committed("highways").select("area_id", "status"), "area_id")
+            .join(roads, "area_id", "left")
+            .select("area_id", "area_kind", "country", "name", "status",
+                    boundary_fault(F.col("geometry")).alias("reason"),
+                    F.coalesce("n_roads", F.lit(0)).cast("bigint").alias("n_roads")))
+
+
 def status_counts(place_status: DataFrame, area_status: DataFrame) -> DataFrame:
     """country, stage, status, n with zero counts: boundary outcomes per place, network per area.
 

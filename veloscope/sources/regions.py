@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.boundaries import sound_boundary
 from ..functions.geodesy import polygons_area_km2
 from ..operators.spatial import representative_point
 from ..schemas import NUTS
@@ -93,12 +94,15 @@ def rename_nuts(regions: DataFrame) -> DataFrame:
 
 
 def nuts_areas(renamed: DataFrame) -> DataFrame:
-    """Regions as areas: area_kind 'nuts', no download date, surface and an interior label point."""
-    p = representative_point(F.col("geometry"))
-    return renamed.select(
+    """Regions as areas: area_kind 'nuts', no download date, surface and an interior label point.
+
+    A region with a faulty boundary has neither surface nor label point.
+    """
+    p = representative_point(F.col("sound"))
+    return renamed.withColumn("sound", sound_boundary(F.col("geometry"))).select(
         F.col("NUTS_ID").alias("area_id"), F.lit("nuts").alias("area_kind"), "country", "name",
         F.lit(None).cast("timestamp").alias("downloaded"),
-        polygons_area_km2(F.col("geometry")).alias("area_km2"),
+        polygons_area_km2(F.col("sound")).alias("area_km2"),
         p["y"].alias("lat"), p["x"].alias("lon"), "geometry")
 
 
@@ -117,11 +121,14 @@ def area_km2(gazetteer: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def city_areas(boundaries: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    """Resolved city boundaries as areas: download date is the run's day at 00:00."""
-    return boundaries.select(
+    """Resolved city boundaries as areas: download date is the run's day at 00:00.
+
+    A city with a faulty boundary has no surface.
+    """
+    return boundaries.withColumn("sound", sound_boundary(F.col("geometry"))).select(
         "area_id", F.lit("city").alias("area_kind"), "country", "name",
         F.lit(run_ts.date().isoformat()).cast("timestamp").alias("downloaded"),
-        polygons_area_km2(F.col("geometry")).alias("area_km2"), "lat", "lon", "geometry")
+        polygons_area_km2(F.col("sound")).alias("area_km2"), "lat", "lon", "geometry")
 
 
 # Reference SQL (DuckDB) over the regions table as a view.
