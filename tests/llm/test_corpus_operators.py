@@ -211,6 +211,15 @@ def test_benchmark_items_are_found_wherever_they_stand(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
 
 
+@pytest.mark.parametrize("item", ["Ba ko ri tu me la? So thenanen.", "Ba ko ri ? Tu me la so ba “thenanen” !"])
+@pytest.mark.parametrize("around", ["{}", "{}$$$", "{}!!", "(«{}»)", "so {} - so"])
+def test_marks_at_the_ends_of_words_hide_no_item(item, around):
+    """Made-up items, with marks glued to them."""
+    index = decontamination.ItemIndex([(1, item.encode()), (2, b"La la la? So so so."), (3, b"+ - ?")])
+    text = "tu " + around.format(item) + " me"
+    assert [m[:2] for m in index.matches([text.encode()], 0.6, 0.8)] == [(0, 1)]
+
+
 def test_restaurants_predict_distributions_and_beat_word_frequencies(spark, sf01):
     rng = np.random.default_rng(3)
     chances = pitman_yor.predict(rng.poisson(0.7, (5, 40)) * rng.integers(1, 60, (5, 40)), 1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
+from string import punctuation
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,31 @@ SHINGLE_WORDS = 5
 CELLS = 1_000_000
 
 
+MARKS = punctuation.encode()
+
+
+def inner(word: bytes) -> bytes:
+    """The word without marks at its ends; nothing is left of marks alone."""
+    word = word.strip(MARKS)
+    if word.isascii():
+        return word
+    text = word.decode("utf-8", "surrogateescape")
+    marks = "".join({c for c in text if category(c)[0] in "PS"})
+    return text.strip(marks).encode("utf-8", "surrogateescape") if marks else word
+
+
 def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
+    """The words of a text, A-Z in lower case, without marks at their ends; marks alone stay."""
+    words = (text or b"").lower().split()
+    if text and not text.isascii():
+        return [inner(w) or w for w in words]
+    return [w.strip(MARKS) or w for w in words]
+
+
+def part_words(part: list[bytes]) -> list[bytes]:
+    """Words of a part of an item as in ``words_of``, from its first to its last that is not marks alone."""
+    real = [i for i, w in enumerate(part) if inner(w)]
+    return [inner(w) or w for w in (part[real[0]:real[-1] + 1] if real else part)]
 
 
 def question_and_answer(words: list[bytes]) -> tuple[list[bytes], list[bytes]]:
@@ -55,10 +80,11 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        items = sorted(((i, words_of(t)) for i, t in items), key=lambda x: (len(x[1]), x[0]))
+        split = [(i, [*map(part_words, question_and_answer(t.lower().split()))]) for i, t in items]
+        items = sorted(split, key=lambda x: (sum(map(len, x[1])), x[0]))
         self.ids = [i for i, _ in items]
-        self.words = [w for _, w in items]
-        self.parts = [question_and_answer(w) for w in self.words]
+        self.parts = [parts for _, parts in items]
+        self.words = [[*asked, *answered] for asked, answered in self.parts]
         self.longest = max(map(len, self.words))
         self.terms = {t: k for k, t in enumerate(sorted(set(chain.from_iterable(self.words))))}
         weight = np.zeros((len(self.terms), len(items)), np.float32)
@@ -180,7 +206,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     Every document is cut into overlapping passages twice as long as the longest item, and each
     passage queries a BM25 index of the items. Items above ``threshold`` are verified: at least
     ``min_overlap`` of the five-word shingles of both the question and the answer must occur in
-    the passage. Items are indexed in parts of bounded size, and every part is held against all
+    the passage. Marks at the ends of words do not count. Items are indexed in parts of bounded size, and every part is held against all
     documents, so any number of items can be checked. Documents without words and items without
     words match nothing; an item id with several texts is found by each of them.
     """
