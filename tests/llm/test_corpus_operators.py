@@ -167,6 +167,16 @@ def test_disguised_identifiers_keep_their_place(disguised, kind):
     assert personal_data.redact(text, [span]) == f"Écrivez: <{kind.upper()}>, merci."
 
 
+@pytest.mark.parametrize("address", [
+    "jane at example [dot] com", "jane [at] example dot com", "jane at example dot pl", "jane at example dot ch",
+    "jane at example dot co dot uk", "jane at mail dot example dot museum", "jane at example [dot] pl",
+    "jane (at) mail [dot] example dot photography", "jane@example dot com", "jane at the dot com"])
+def test_spoken_addresses_are_found_whole(address):
+    """Made-up addresses."""
+    text = f"Write to {address}, please."
+    assert personal_data.redact(text, personal_data.find_all(text)) == "Write to <EMAIL>, please."
+
+
 def test_prose_is_not_taken_for_a_disguise():
     assert personal_data.find_all("Look at polka dot dresses at one of two shops (at home).") == []
 

@@ -93,15 +93,22 @@ _SPELLED = re.compile(
 _PLUS = re.compile("plus", re.I)
 #: Quick tests on the lower-cased text.
 _MAYBE_SPELLED = re.compile("[^a-z](?:%s)(?![a-z])" % "|".join(_NUMBER_WORDS))
-_MAYBE_SPOKEN = re.compile(r" at [a-z0-9-]+(?: dot |\.)[a-z]")
-
-_AT_SIGN = re.compile(r" ?[\[({<] ?(?:at|@|arroba|arobase) ?[\])}>] ?", re.I)
-_DOT_SIGN = re.compile(r" ?[\[({<] ?(?:dot|\.|punkt|punto|point) ?[\])}>] ?", re.I)
-#: "name at site dot com": only with a common ending, since both words also occur in prose.
+_MAYBE_SPOKEN = re.compile(r" at [a-z0-9-]+(?: dot |\.[a-z]| ?[\[({<])|[a-z0-9] dot [a-z]")
+
+_AT = r" ?[\[({<] ?(?:at|@|arroba|arobase) ?[\])}>] ?"
+_DOT = r" ?[\[({<] ?(?:dot|\.|punkt|punto|point) ?[\])}>] ?"
+_AT_SIGN = re.compile(_AT, re.I)
+_DOT_SIGN = re.compile(_DOT, re.I)
+#: Endings that are taken for an address after a mere full stop too, and in "at the dot com".
+_COMMON = r"(?:com|net|org|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl)\b"
+#: Words before "dot" that make it a spot in prose: "look at polka dot dresses".
+_SPOTS = "polka|the|an?|this|that|each|every|any|one|red|blue|green|black|white|yellow|tiny|small|little|big|single"
+#: "name at site dot com", any of its signs in brackets or written openly.
 _SPOKEN = re.compile(
-    r"\b[a-z0-9][a-z0-9._%+-]{0,63}(?P<at> at )[a-z0-9-]{1,63}(?:(?: dot |\.)[a-z0-9-]{1,63}){0,4}?"
-    r"(?: dot |\.)(?:com|net|org|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl)\b", re.I)
-_SPOKEN_DOT = re.compile(" dot ", re.I)
+    rf"\b[a-z0-9][a-z0-9._%+-]{{0,63}}(?P<at> at (?!(?:{_SPOTS}) dot (?!{_COMMON}))|@|{_AT})"
+    rf"[a-z0-9-]{{1,63}}(?:(?: dot |\.|{_DOT})[a-z0-9-]{{1,63}})*"
+    rf"(?:(?: dot |{_DOT})[a-z]{{2,63}}\b|\.{_COMMON})", re.I)
+_SPOKEN_DOT = re.compile(f" dot |{_DOT}", re.I)
 
 
 class Normalised:
@@ -164,7 +171,7 @@ def undisguise(text: str) -> Normalised | None:
     """The text with its disguises undone, or None if it has none.
 
     In this order: lookalike letters, wide forms, other scripts' digits and unseen characters;
-    numbers spelled digit by digit; "[at]", "(dot)" and spoken "at" and "dot" of addresses.
+    numbers spelled digit by digit; spoken "at" and "dot" of addresses; "[at]" and "(dot)".
     """
     low = text.lower()
     changed = Normalised(text)
@@ -173,11 +180,11 @@ def undisguise(text: str) -> Normalised | None:
         low = changed.text.lower()
     if _MAYBE_SPELLED.search(" " + low):
         changed.rewrite(_SPELLED, _spelled_number)
+    if _MAYBE_SPOKEN.search(low):
+        changed.rewrite(_SPOKEN, _spoken_address)
     if any(c in low for c in "[({<"):
         changed.rewrite(_AT_SIGN, lambda m: "@")
         changed.rewrite(_DOT_SIGN, lambda m: ".")
-    if _MAYBE_SPOKEN.search(low):
-        changed.rewrite(_SPOKEN, _spoken_address)
     return None if changed.text == text else changed
 
 
