@@ -265,6 +265,13 @@ def test_mixture_meets_its_target(spark, monkeypatch):
     assert -(shares * np.log(shares)).sum() / math.log(4) == pytest.approx(0.9, abs=0.01)
 
 
+@pytest.mark.parametrize("words", [93, 99, 161])
+def test_source_read_once_keeps_texts_without_words(spark, words):
+    docs = [(i, "" if i else "a " * words, "s") for i in range(40)]
+    mixed = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    assert sorted(r.doc_id for r in mixed.collect()) == list(range(40))
+
+
 def test_attention_gradient_and_held_out_accuracy(spark, sf01):
     rng = np.random.default_rng(4)
     bags = [rng.normal(size=(n, passage_attention.FEATURES)) for n in (1, 4, 2)]

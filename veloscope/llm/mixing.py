@@ -74,10 +74,14 @@ def source_weights(sizes: DataFrame, max_repeats: float | None = None,
     exponent = solve_exponent(filled.select(share.alias("share")), max_repeats, entropy)
     raw = F.when(F.col("tokens") > 0, F.pow(share, F.lit(exponent)))
     scale, least = filled.agg(F.sum(raw), F.min(raw / F.col("tokens"))).first()
-    spent = F.lit(budget / scale if budget is not None else 1 / (least or 1.0))
+    repeats = raw / F.col("tokens")
+    if budget is not None:
+        passes = repeats * F.lit(budget / (scale or 1.0))
+    else:  # never a rounding error below one, which would cut the end of a source
+        passes = F.greatest(repeats / F.lit(least or 1.0), F.when(raw.isNotNull(), 1.0))
     return (
         sizes.withColumn("weight", F.coalesce(raw / F.lit(scale or 1.0), F.lit(0.0)))
-        .withColumn("passes", F.coalesce(raw / F.col("tokens") * spent, F.lit(1.0)))
+        .withColumn("passes", F.coalesce(passes, F.lit(1.0)))
     )
 
 
