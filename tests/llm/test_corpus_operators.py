@@ -230,17 +230,39 @@ def test_marks_at_the_ends_of_words_hide_no_item(item, around):
     assert [m[:2] for m in index.matches([text.encode()], 0.6, 0.8)] == [(0, 1)]
 
 
+def _tokens(text):
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def test_each_previous_word_has_its_own_followers(spark):
+    """Contexts with the same ending, followed by words that are rare in the corpus."""
+    rng = random.Random(8)
+    texts = [_prose(rng, 2_000) for _ in range(120)] + ["stone left"] * 2 + ["phone right"] * 2
+    docs = [(i, t) for i, t in enumerate([*texts, "stone left", "stone right", "phone left", "phone right"])]
+    scores = pitman_yor.corpus_scores(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      F.col("doc_id") < len(texts))
+    score = {r.doc_id - len(texts): r.score for r in scores.collect()}
+    assert min(score[0], score[3]) > max(score[1], score[2]) + 1
+
+
 def test_restaurants_predict_distributions_and_beat_word_frequencies(spark, sf01):
     rng = np.random.default_rng(3)
-    chances = pitman_yor.predict(rng.poisson(0.7, (5, 40)) * rng.integers(1, 60, (5, 40)), 1)
+    customers = rng.poisson(0.7, (5, 41)) * rng.integers(1, 60, (5, 41))
+    customers[:, 40] = 0  # the unseen word
+    pairs = spark.createDataFrame([(c, w, int(n)) for (c, w), n in np.ndenumerate(customers)],
+                                  "context long, word long, customers long")
+    scores = pitman_yor.pair_scores(pairs, Scratch(spark))[0].collect()
+    chances = np.zeros((5, 41))
+    for r in scores:
+        chances[r.context, r.word] = 10 ** r.score
     assert np.allclose(chances.sum(axis=1), 1) and (chances > 0).all()
     docs = read_table(spark, sf01, "documents")
     rows = pitman_yor.corpus_scores(docs, F.col("doc_id") % 5 != 1).collect()
     held_out = [r for r in rows if r.doc_id % 5 == 1]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
-    counts = Counter(w for r in docs.where("doc_id % 5 <> 1").collect() for w in pitman_yor.tokens_of((r.text or "").encode()))
+    counts = Counter(w for r in docs.where("doc_id % 5 <> 1").collect() for w in _tokens(r.text))
     total = sum(counts.values())
-    texts = {r.doc_id: pitman_yor.tokens_of((r.text or "").encode()) for r in docs.collect()}
+    texts = {r.doc_id: _tokens(r.text) for r in docs.collect()}
     for r in rows[:100]:
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in texts[r.doc_id])
         assert r.base_score == pytest.approx(base) and r.n_known == sum(w in counts for w in texts[r.doc_id])

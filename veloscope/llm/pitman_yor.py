@@ -2,109 +2,74 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veloscope.session import Scratch
 
-#: The token at the end of every text; no word is empty.
-END = b""
-#: Restaurants below the root: one for each class of the previous token's last two bytes.
-CONTEXTS = 64
-#: Share of all training tokens from which a word is a dish of its own in every restaurant, so
-#: at most 100,000 words are; and from which its count is sent to all tasks, at most 1,000,000.
-DISH_SHARE = 1e-5
-KNOWN_SHARE = 1e-6
+#: The number of the token at the end of every text, which is also the context of a first word.
+END = 0
 #: Independent seatings whose predictions are averaged, sweeps of each, and sweeps left out.
 CHAINS = 4
 SWEEPS = 12
 BURN_IN = 4
 DISCOUNT, STRENGTH = 0.5, 10.0
-#: Different words that a task counts before it hands its counts on.
-COUNTER_WORDS = 500_000
+#: Bytes of text whose words are numbered at a time; a longer text is taken alone.
+CHUNK_BYTES = 1_000_000
 
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_CODES = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
 
-def tokens_of(text: bytes | None) -> list[bytes]:
-    """The words of a text, A-Z in lower case, and the end."""
-    return [*(text or b"").lower().split(), END]
 
+def number_tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, context, word) of every token: the words of each text, A-Z in lower case, and its end.
 
-def context_class(word: bytes) -> int:
-    return (word[-1] * 31 + word[-2:][0]) % CONTEXTS if word else 0
-
-
-@dataclass
-class Vocabulary:
-    """The words whose counts all tasks know, most frequent first; the first ``dishes`` are dishes."""
-
-    words: list[bytes]
-    dishes: int
-
-    def __post_init__(self) -> None:
-        self.number = {w: i for i, w in enumerate(self.words)}
-        self.classes = np.array([*map(context_class, self.words), 0], np.int64)
-
-    def __reduce__(self):
-        return Vocabulary, (self.words, self.dishes)
-
-    def encode(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Word numbers (-1: not known here), cells of restaurant and dish, and the words not known."""
-        number = np.fromiter(map(self.number.get, tokens, repeat(-1)), np.int64, len(tokens))
-        unknown = np.flatnonzero(number < 0)
-        others = [tokens[i] for i in unknown.tolist()]
-        classes = self.classes[number]
-        classes[unknown] = [context_class(w) for w in others]
-        before = np.concatenate(([0], classes[:-1]))
-        dish = np.where((number >= 0) & (number < self.dishes), number, self.dishes)
-        return number, before * (self.dishes + 1) + dish, others
-
-
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """(word, count) over all documents; each task adds up its own words before the shuffle."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                ["word", "count"])
-            counts.clear()
-            return out
-
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens_of(text.as_py()))
-                if len(counts) > COUNTER_WORDS:
-                    yield flush()
-        yield flush()
-
-    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "word binary, count long") \
-        .groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def count_cells(docs: DataFrame, vocabulary) -> DataFrame:
-    """(cell, customers): how often each dish is asked for in each restaurant."""
+    A word's number is a 64-bit polynomial hash of its bytes, so tasks agree on it without a shared
+    vocabulary. Sums over the whole chunk give all hashes at once.
+    """
+    data = np.frombuffer((b"\n".join(t or b"" for t in texts) + b"\n").lower(), np.uint8)
+    edge = np.diff(_SPACE[data].astype(np.int8), prepend=1)
+    start, end = np.flatnonzero(edge < 0), np.flatnonzero(edge > 0)
+    power = np.cumprod(np.full(len(data), _BASE, np.uint64))
+    total = np.concatenate(([np.uint64(0)], np.cumsum(_CODES[data] * power)))
+    inverse = np.cumprod(np.full(len(data), pow(_BASE, -1, 2**64), np.uint64))
+    number = ((total[end] - total[start]) * inverse[start]).view(np.int64)
+    row = np.searchsorted(np.cumsum([len(t or b"") + 1 for t in texts]), start, side="right")
+    word = np.full(len(start) + len(texts), END, np.int64)
+    word[np.arange(len(start)) + row] = number
+    rows = np.repeat(np.arange(len(texts)), np.bincount(row, minlength=len(texts)) + 1)
+    return rows, np.concatenate(([END], word[:-1])), word
+
+
+def tokens_of(docs: DataFrame, training: Column) -> DataFrame:
+    """(row, doc_id, context, word, customers): all tokens; only a text's end holds its doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = CONTEXTS * (vocabulary.value.dishes + 1)
-        total = np.zeros(size, np.int64)
         for batch in batches:
-            cells = [vocabulary.value.encode(tokens_of(t.as_py()))[1] for t in batch.column(0)]
-            total += np.bincount(np.concatenate(cells), minlength=size)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "customers"])
+            texts = batch.column(3).to_pylist()
+            sizes = np.cumsum([len(t or b"") for t in texts])
+            cuts = np.flatnonzero(np.diff(sizes // CHUNK_BYTES, prepend=0, append=-1))
+            for first, last in zip([0, *cuts], [*cuts, len(texts)]):
+                if first == last:
+                    continue
+                rows, context, word = number_tokens(texts[first:last])
+                part = batch.slice(first, last - first)
+                ids = pa.array(np.where(word == END, rows, 0), mask=word != END)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows)), part.column(1).take(ids), pa.array(context),
+                     pa.array(word), part.column(2).take(pa.array(rows))],
+                    ["row", "doc_id", "context", "word", "customers"])
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "cell long, customers long") \
-        .groupBy("cell").agg(F.sum("customers").alias("customers"))
+    return docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+        F.coalesce(training.cast("int"), F.lit(0)).alias("customers"), F.col("text").cast("binary"),
+    ).mapInArrow(run, "row long, doc_id long, context long, word long, customers int")
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float,
@@ -127,90 +92,88 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float,
     return tables
 
 
-def predict(customers: np.ndarray, seed: int) -> np.ndarray:
-    """Probability of every dish in every restaurant, averaged over the sweeps of one Gibbs chain.
+def _each(name: str) -> list[str]:
+    """One column for each chain."""
+    return [f"{name}_{k}" for k in range(CHAINS)]
 
-    ``customers`` has a row for each restaurant. A table opened there is a customer of the one
-    parent that all share, whose own tables draw dishes uniformly. Every sweep seats all
-    customers anew, given the tables of the other dishes and the parent's last seating.
-    """
-    rng = np.random.default_rng(seed)
-    dishes = customers.shape[1]
-    everyone = customers.sum(axis=1, keepdims=True)
-    tables = np.minimum(customers, 1).astype(float)
-    parent = (customers.sum(axis=0) + 1) / (customers.sum() + dishes)
-    total = np.zeros(customers.shape)
-    for sweep in range(SWEEPS):
-        others = tables.sum(axis=1, keepdims=True) - tables
-        opening = (STRENGTH + DISCOUNT * others) * parent
-        tables = seat(customers.ravel(), opening.ravel(), DISCOUNT, rng).reshape(customers.shape)
-        guests = tables.sum(axis=0)
-        shared = np.minimum(guests, 1)
-        opening = (STRENGTH + DISCOUNT * (shared.sum() - shared)) / dishes
-        shared = seat(guests, opening, DISCOUNT, rng)
-        parent = (guests - DISCOUNT * shared + (STRENGTH + DISCOUNT * shared.sum()) / dishes) / (
-            guests.sum() + STRENGTH)
-        if sweep >= BURN_IN:
-            opened = STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)
-            total += (customers - DISCOUNT * tables + opened * parent) / (everyone + STRENGTH)
-    return total / (SWEEPS - BURN_IN)
 
+def _seat_all(df: DataFrame, keep: list[str], sweep: int) -> DataFrame:
+    """``keep`` and the tables of each chain, for columns ``customers_k`` and ``opening_k``."""
 
-def fit_restaurants(cells: DataFrame, dishes: int) -> np.ndarray:
-    """Averaged dish probabilities, a row for each restaurant; each Gibbs chain is one task."""
-
-    def chain(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        customers = np.zeros(CONTEXTS * (dishes + 1), np.int64)
-        customers[group["cell"]] = group["customers"]
-        rows = predict(customers.reshape(CONTEXTS, -1), int(key[0])).astype(np.float32)
-        return pd.DataFrame({"context": range(CONTEXTS), "probability": list(rows)})
-
-    total = np.zeros((CONTEXTS, dishes + 1))
-    runs = cells.withColumn("chain", F.explode(F.array(*map(F.lit, range(CHAINS)))))
-    for row in runs.groupBy("chain").applyInPandas(
-            chain, "context int, probability array<float>").toLocalIterator():
-        total[row["context"]] += row["probability"]
-    return total / CHAINS
-
-
-@dataclass
-class Totals:
-    """Sums over the training tokens; ``other_*``, ``once`` and ``twice`` leave out the dishes."""
-
-    tokens: int
-    words: int
-    dishes: int
-    other_tokens: int
-    once: int
-    twice: int
-
-    @staticmethod
-    def of(counts: DataFrame) -> Totals:
-        tokens, words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        others = counts.where(F.col("count") < tokens * DISH_SHARE).agg(
-            F.count("*"), F.coalesce(F.sum("count"), F.lit(0)),
-            F.count(F.when(F.col("count") == 1, 1)), F.count(F.when(F.col("count") == 2, 1))).first()
-        return Totals(tokens, words, words - others[0], *others[1:])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([sweep, len(keep), TaskContext.get().partitionId()])
+        for batch in batches:
+            columns = [seat(batch[c].to_numpy(), batch[o].to_numpy(), DISCOUNT, rng)
+                       for c, o in zip(_each("customers"), _each("opening"))]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch[k] for k in keep], *map(pa.array, columns)], [*keep, *_each("tables")])
 
-    def is_dish(self) -> Column:
-        return F.col("count") >= self.tokens * DISH_SHARE
+    kinds = [f"{k} {df.schema[k].dataType.simpleString()}" for k in keep]
+    return df.mapInArrow(run, ", ".join([*kinds, *[f"{t} double" for t in _each("tables")]]))
 
-    def base(self, count: Column) -> Column:
-        return F.log10((count + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
-    def spelled(self, count: Column) -> Column:
-        """log10 probability of a word that is no dish, given that the token is such a word.
+def pair_scores(pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """(context, word, known, base, score) of ``pairs`` (context, word, customers), and all customers.
 
-        These words have a restaurant of their own whose tables draw uniformly from them and one
-        unseen word. A second table with the same word is next to impossible there, so each
-        word has one, and no sampling is needed.
-        """
-        discount = self.once / (self.once + 2 * self.twice) if self.once else 0.5
-        discount = min(discount, 0.99)
-        others = self.words - self.dishes
-        opened = (STRENGTH + discount * others) / (others + 1)
-        seated = F.when(count > 0, count - discount).otherwise(0.0)
-        return F.log10((seated + opened) / (self.other_tokens + STRENGTH))
+    Every context is a restaurant with all words as dishes. A table opened there is a customer of
+    the one parent that all share, whose own tables draw uniformly from the words and one unseen
+    word. Every sweep of the Gibbs chains seats all customers anew, given the last sweep's tables of
+    the other dishes and the parent's last seating. A pair met once always has one table, so
+    only repeated pairs are seated. Scores are log10 probabilities under the averaged tables.
+    """
+    met = F.col("customers") > 0
+    words = scratch.save(pairs.groupBy("word").agg(
+        F.sum("customers").alias("count"), F.count(F.when(met, 1)).alias("contexts")))
+    contexts = scratch.save(pairs.groupBy("context").agg(
+        F.sum("customers").alias("everyone"), F.count(F.when(met, 1)).alias("dishes")))
+    total, known = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
+    seated = scratch.save(pairs.where("customers > 1").select(
+        "context", "word", "customers", F.lit(0.0).alias("kept"), *[F.lit(1.0).alias(t) for t in _each("tables")]))
+    parents = words.select("word", "count", "contexts", F.lit(0.0).alias("chance"), *[
+        ((F.col("count") + 1) / (total + known + 1)).alias(p) for p in _each("parent")])
+    stored = None
+    more = [F.sum(F.col(t) - 1).alias(f"more_{k}") for k, t in enumerate(_each("tables"))]
+    extra = [F.coalesce(F.col(m), F.lit(0.0)) for m in _each("more")]
+    for sweep in range(SWEEPS):
+        counted = sweep >= BURN_IN
+        others = contexts.join(seated.groupBy("context").agg(*more), "context").select(
+            "context", *[(F.col("dishes") + m).alias(o) for m, o in zip(extra, _each("others"))])
+        asked = seated.join(parents.select("word", *_each("parent")), "word").join(others, "context").select(
+            "context", "word", "customers", "kept", *[F.col("customers").alias(c) for c in _each("customers")],
+            *[((STRENGTH + DISCOUNT * (F.col(o) - F.col(t))) * F.col(p)).alias(w) for o, t, p, w in zip(
+                _each("others"), _each("tables"), _each("parent"), _each("opening"))])
+        new = _seat_all(asked, ["context", "word", "customers", "kept"], sweep)
+        if counted:
+            new = new.withColumn("kept", F.col("kept") + sum(F.col(t) - 1 for t in _each("tables")))
+        new = scratch.save(new)
+        scratch.drop(seated)
+        seated = new
+        guests = parents.join(seated.groupBy("word").agg(*more), "word", "left").select(
+            "word", "count", "contexts", "chance",
+            *[(F.col("contexts") + m).alias(c) for m, c in zip(extra, _each("customers"))],
+            *[F.lit((STRENGTH + DISCOUNT * max(known - 1, 0)) / (known + 1)).alias(o) for o in _each("opening")])
+        shared = scratch.save(_seat_all(guests, ["word", "count", "contexts", "chance", *_each("customers")], sweep))
+        if stored is not None:
+            scratch.drop(stored)
+        stored = shared
+        sums = shared.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in _each("customers") + _each("tables")]).first()
+        chance = [
+            (F.col(c) - DISCOUNT * F.col(t) + (STRENGTH + DISCOUNT * s) / (known + 1)) / (g + STRENGTH)
+            for c, t, g, s in zip(_each("customers"), _each("tables"), sums[:CHAINS], sums[CHAINS:])]
+        parents = shared.select("word", "count", "contexts", (F.col("chance") + sum(chance) * int(counted)).alias("chance"),
+                                *[c.alias(p) for c, p in zip(chance, _each("parent"))])
+
+    samples = CHAINS * (SWEEPS - BURN_IN)
+    kept = F.coalesce(F.col("kept"), F.lit(0.0)) / samples
+    opened = contexts.join(seated.groupBy("context").agg(F.sum("kept").alias("kept")), "context", "left").select(
+        "context", "everyone", (STRENGTH + DISCOUNT * (F.col("dishes") + kept)).alias("opened"))
+    own = F.col("customers") - DISCOUNT * (F.signum("customers") + kept)
+    return pairs.join(seated.select("context", "word", "kept"), ["context", "word"], "left") \
+        .join(parents.select("word", "count", "chance"), "word").join(opened, "context").select(
+            "context", "word", F.signum("count").cast("int").alias("known"),
+            F.log10((F.col("count") + 0.5) / (total + 0.5 * (known + 1))).alias("base"),
+            F.log10((own + F.col("opened") * F.col("chance") / samples) / (F.col("everyone") + STRENGTH)).alias("score"),
+        ), total
 
 
 def corpus_scores(docs: DataFrame, training: Column) -> DataFrame:
@@ -218,62 +181,16 @@ def corpus_scores(docs: DataFrame, training: Column) -> DataFrame:
 
     The model learns from the rows for which ``training`` holds. ``score`` is the log10
     probability of the whole text under the hierarchical model, ``base_score`` that under
-    smoothed word frequencies. Counts of frequent words are known to all tasks, their number
-    being bounded by their share of the corpus; the other words are joined with their counts, and
-    none of those is frequent enough to be a hot key. Null and empty texts consist of the end
-    token alone; repeated rows are scored one by one. Without training rows every token is unseen.
+    smoothed word frequencies. Null and empty texts consist of the end token alone; repeated rows
+    are scored one by one. Without training rows every token is unseen.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "pitman-yor")
-    train = docs.where(training)
-    counts = scratch.save(count_tokens(train))
-    totals = Totals.of(counts)
-    known = counts.where(F.col("count") >= totals.tokens * KNOWN_SHARE).select(
-        "word", "count", totals.base(F.col("count")).alias("base"),
-        F.when(totals.is_dish(), 0.0).otherwise(totals.spelled(F.col("count"))).alias("own"),
-    ).toPandas().sort_values(["count", "word"], ascending=[False, True])
-    vocabulary = spark.sparkContext.broadcast(
-        Vocabulary([bytes(w) for w in known["word"]], totals.dishes))
-    chances = np.zeros((CONTEXTS, totals.dishes + 1), np.float32)
-    if totals.tokens:
-        chances = np.log10(fit_restaurants(count_cells(train, vocabulary), totals.dishes))
-    tables = spark.sparkContext.broadcast(
-        (chances.astype(np.float32).ravel(), known["base"].to_numpy(), known["own"].to_numpy()))
-
-    scored = scratch.save(_score_known(docs, vocabulary, tables))
-    count = F.coalesce(F.col("count"), F.lit(0))
-    others = (
-        scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
-        .groupBy("row").agg(F.sum(F.signum(count)).cast("long").alias("other_known"),
-                            F.sum(totals.base(count)).alias("other_base"),
-                            F.sum(totals.spelled(count)).alias("other_score"))
-    )
-    both = {c: F.col(c) + F.coalesce(F.col(f"other_{c}"), F.lit(0)) for c in ("known", "base", "score")}
-    return scored.drop("others").join(others, "row", "left").select(
-        "doc_id", "n_tokens", both["known"].alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"), both["base"].alias("base_score"),
-        both["score"].alias("score"), F.pow(F.lit(10.0), -both["score"] / F.col("n_tokens")).alias("perplexity"))
-
-
-def _score_known(docs: DataFrame, vocabulary, tables) -> DataFrame:
-    """Sums over the tokens known to all tasks, and the other words, for every row of ``docs``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances, base, own = tables.value
-        for batch in batches:
-            rows = []
-            for text in batch.column(2):
-                number, cells, others = vocabulary.value.encode(tokens_of(text.as_py()))
-                seen = number[number >= 0]
-                rows.append((len(number), len(seen), base[seen].sum(),
-                             chances[cells].sum(dtype=float) + own[seen].sum(), others))
-            sums = [pa.array(column) for column in list(zip(*rows))[:4]]
-            others = pa.array([r[4] for r in rows], pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *sums, others],
-                ["row", "doc_id", "n_tokens", "known", "base", "score", "others"])
-
-    return docs.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary")
-    ).mapInArrow(run, "row long, doc_id long, n_tokens long, known long, base double, score double, "
-                      "others array<binary>")
+    scratch = Scratch(docs.sparkSession, "pitman-yor")
+    tokens = tokens_of(docs, training)
+    pairs = scratch.save(tokens.groupBy("context", "word").agg(F.sum("customers").alias("customers")))
+    scores, total = pair_scores(pairs, scratch)
+    scores = scratch.save(scores)
+    return tokens.drop("customers").join(scores, ["context", "word"]).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"),
+        F.sum("score").alias("score"),
+    ).drop("row").withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
