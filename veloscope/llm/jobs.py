@@ -10,6 +10,7 @@ from veloscope.llm.decontamination import benchmark_matches
 from veloscope.llm.mixing import mix_sources
 from veloscope.llm.passage_attention import quality_scores
 from veloscope.llm.personal_data import personal_data_report
+from veloscope.llm.phrases import collocations
 from veloscope.llm.pitman_yor import corpus_scores
 from veloscope.llm.quality_rules import judge_quality
 from veloscope.llm.sampling import fold
@@ -65,3 +66,8 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scores = quality_scores(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations(read_table(spark, sf_dir, "documents"))
