@@ -28,6 +28,8 @@ FILTER_BITS = 2**27
 #: Word pairs that a task gathers before it counts them, and bytes of text read in one go.
 PAIRS_AT_ONCE = 4_000_000
 BYTES_AT_ONCE = 4_000_000
+#: Parts in which the phrases of a language are scored and ranked.
+SHARES = 64
 
 #: Capitals become small, tabs become spaces, and what ends a piece becomes a line break.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
@@ -102,9 +104,7 @@ def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     scratch = Scratch(texts.sparkSession, "phrase-pairs")
     pairs = scratch.save(texts.mapInArrow(_count_pairs, "pair long, n long")
                          .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair"))
-    bits = 64
-    while bits < min(16 * pairs.count(), FILTER_BITS):
-        bits *= 2
+    bits = min(max(64, 1 << (16 * pairs.count()).bit_length()), FILTER_BITS)
     place = F.shiftrightunsigned("pair", 1).bitwiseAND(bits - 1)
     cells = pairs.groupBy(F.shiftright(place, 6).alias("cell")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))).alias("bits"))
@@ -186,13 +186,17 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     def joined(first, length):
         return F.array_join(F.slice("words", first, length), " ")
 
+    # Phrases are dealt into shares, so that a language with most of them is not joined in one task.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    totals = known.where("phrase = ''").select(
+        "lang", F.col("f").alias("n"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share"))
     cuts = candidates.select("lang", "phrase", "words", F.col("f").alias("a"),
                              F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     cuts = (cuts.select("lang", "phrase", "a", "k", joined(F.lit(1), F.col("k")).alias("first"),
                         joined(F.col("k") + 1, F.size("words")).alias("rest"))
             .join(known.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l")), ["lang", "first"])
             .join(known.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r")), ["lang", "rest"])
-            .join(known.where("phrase = ''").select("lang", F.col("f").alias("n")), "lang"))
+            .withColumn("share", share).join(totals, ["lang", "share"]))
     score = F.expr("(1000 * cast(a as decimal(17, 0)) * cast(n as decimal(17, 0)))"
                    " div (cast(l as decimal(17, 0)) * cast(r as decimal(17, 0)))")
     scored = (cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n")
@@ -205,7 +209,6 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     kept = scored.join(inner, ["lang", "phrase", "a"], "left_anti")
 
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    share = F.pmod(F.xxhash64("phrase"), F.lit(64))
     best = (kept.withColumn("share", share)
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order)))
             .where(F.col("rank") <= top))
