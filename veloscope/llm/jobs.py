@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from veloscope.llm.decontamination import benchmark_matches
+from veloscope.llm.language_id import predict_languages
 from veloscope.llm.mixing import mix_sources
 from veloscope.llm.passage_attention import quality_scores
 from veloscope.llm.personal_data import personal_data_report
@@ -71,3 +72,10 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The strongest phrases of each language."""
     return collocations(read_table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, a fifth of them held out from learning."""
+    held_out = fold("doc_id", 5) == 0
+    found = predict_languages(read_table(spark, sf_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
