@@ -93,22 +93,27 @@ def _mark(found: np.ndarray, stretches: list[tuple[int, str, bool]]) -> None:
 def scaled(found: np.ndarray) -> np.ndarray:
     """Presence rows as vectors of length one; rows without any stay zero."""
     n = found.sum(1, keepdims=True)
-    return found.astype(np.float32) / np.sqrt(np.maximum(n, 1), dtype=np.float32)
+    return np.divide(found, np.sqrt(np.maximum(n, 1), dtype=np.float32), dtype=np.float32)
 
 
-def fit(found: np.ndarray, langs: np.ndarray, landmarks: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The languages and, per language, a weight for every cell.
+def _unpacked(bits: np.ndarray) -> np.ndarray:
+    return scaled(np.unpackbits(bits, axis=1).view(bool))
 
-    ``landmarks`` holds the rows of ``found`` that the others are compared with.
+
+def fit(bits: np.ndarray, langs: np.ndarray, landmarks: int) -> tuple[list[str], np.ndarray]:
+    """The languages and, per language, a weight for every cell, and last a constant.
+
+    ``bits`` holds the packed presences of a text in each row; all are compared with the first
+    ``landmarks`` ones. Only the landmarks are unpacked for good.
     """
     names = sorted(set(langs))
-    texts = scaled(found)
-    marks = texts[landmarks]
+    marks = _unpacked(bits[:landmarks])
     among = (marks @ marks.T).astype(np.float64)
     values, vectors = np.linalg.eigh(among)
     usable = values > 1e-6 * values[-1]
     whiten = vectors[:, usable] / np.sqrt(values[usable])
-    mapped = (texts @ marks.T).astype(np.float64) @ whiten
+    alike = [_unpacked(bits[i:i + TEXTS_AT_ONCE]) @ marks.T for i in range(0, len(bits), TEXTS_AT_ONCE)]
+    mapped = np.vstack(alike).astype(np.float64) @ whiten
     mapped = np.hstack([mapped, np.ones((len(mapped), 1))])
     target = (np.asarray(langs)[:, None] == np.asarray(names)).astype(np.float64)
     # Every language weighs the same, however many of its texts there are.
@@ -117,7 +122,7 @@ def fit(found: np.ndarray, langs: np.ndarray, landmarks: np.ndarray) -> tuple[li
     ridge = RIDGE * np.eye(mapped.shape[1])
     ridge[-1, -1] = 1e-9
     solved = np.linalg.solve(mapped.T @ weighted + ridge, weighted.T @ target)
-    weights = marks.T.astype(np.float64) @ (whiten @ solved[:-1])
+    weights = marks.T @ (whiten @ solved[:-1]).astype(np.float32)
     return names, np.vstack([weights, solved[-1:]]).astype(np.float32)
 
 
@@ -159,8 +164,8 @@ def learn_languages(docs: DataFrame, learn: Column, sample: int = SAMPLE,
     if rows.empty:
         return [], np.zeros((CELLS + 1, 0), np.float32)
     rows = rows.sort_values(["place", "lang"], ignore_index=True)
-    found = np.unpackbits(np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1), axis=1).astype(bool)
-    return fit(found, rows["lang"].to_numpy(), np.arange(min(landmarks, len(rows))))
+    bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(len(rows), -1)
+    return fit(bits, rows["lang"].to_numpy(), landmarks)
 
 
 def predict_languages(docs: DataFrame, learn: Column) -> DataFrame:
