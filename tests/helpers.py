@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("place_list", "gazetteer", "nuts_regions", "osm_nodes", "osm_ways", "way_changes")
+TABLES = ("place_list", "gazetteer", "nuts_regions", "osm_nodes", "osm_ways", "way_changes",
+          "way_arrivals_a", "way_arrivals_b", "way_arrivals_c", "way_arrivals_d")
 
 
 def canon(v, digits: int = 9):

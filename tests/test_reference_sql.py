@@ -15,6 +15,7 @@ JOBS = {
     "road_class": J.road_class, "oneway_status": J.oneway_status, "cycleway_type": J.cycleway_type,
     "facility_attributes": J.facility_attributes, "quarantine_bad_ways": J.quarantine_bad_ways,
     "apply_way_changes": J.apply_way_changes, "late_change_audit": J.late_change_audit,
+    "stream_late_watermark": J.stream_late_watermark,
     "place_catalog": J.place_catalog, "boundary_by_id": J.boundary_by_id, "boundary_by_name": J.boundary_by_name,
     "union_boundaries": J.union_boundaries, "geocode_failures": J.geocode_failures,
     "scan_boundaries": J.scan_boundaries, "rename_nuts": J.rename_nuts,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from .operators import facilities
 from .sources import layers, osm, places, regions
-from .streaming import changes
+from .streaming import arrivals, changes
 
 
 def reference_sql() -> dict[str, str]:
@@ -28,6 +28,7 @@ def reference_sql() -> dict[str, str]:
         "quarantine_bad_ways": osm.QUARANTINE_BAD_WAYS_SQL,
         "apply_way_changes": changes.APPLY_WAY_CHANGES_SQL,
         "late_change_audit": changes.LATE_CHANGE_AUDIT_SQL,
+        "stream_late_watermark": arrivals.FIRST_DELIVERIES_SQL,
         "place_catalog": places.PLACE_CATALOG_SQL,
         "boundary_by_id": places.BOUNDARY_BY_ID_SQL,
         "boundary_by_name": places.BOUNDARY_BY_NAME_SQL,
