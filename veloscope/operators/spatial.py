@@ -74,9 +74,15 @@ def _cells_of_segment(x1: Column, y1: Column, x2: Column, y2: Column, k: int) ->
 
 
 def polygon_edges(areas: DataFrame) -> DataFrame:
-    """One row per non-degenerate polygon edge: area_id, poly (its polygon's place), ax, ay, bx, by."""
-    rings = (areas.select("area_id", F.posexplode("geometry").alias("poly", "rings"))
-             .select("area_id", "poly", F.explode("rings").alias("ring")))
+    """One row per non-degenerate polygon edge: area_id, poly (its polygon's place), ax, ay, bx, by.
+
+    An area may come in several rows, when ``first_poly`` numbers the first polygon of each (see
+    :func:`territories`).
+    """
+    first = F.col("first_poly") if "first_poly" in areas.columns else F.lit(0)
+    rings = (areas.select("area_id", first.alias("first"), F.posexplode("geometry").alias("place", "rings"))
+             .select("area_id", (F.col("first") + F.col("place")).cast("int").alias("poly"),
+                     F.explode("rings").alias("ring")))
     n = F.greatest(F.size("ring") - 1, F.lit(0))
     edges = F.zip_with(F.slice("ring", 1, n), F.slice("ring", 2, n),
                        lambda a, b: F.struct(a["x"].alias("ax"), a["y"].alias("ay"),
@@ -143,6 +149,19 @@ def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
     return boundary_status.unionByName(interior_only)
 
 
+def territories(areas: DataFrame, name: Column) -> DataFrame:
+    """The areas of each ``name`` as one area: area_id (the name), geometry and first_poly.
+
+    A territory keeps a row per area, so that its polygons are never gathered in one place. Where its
+    areas overlap or touch, a stretch of road lies in it once.
+    """
+    before = Window.partitionBy("name").orderBy("area_id").rowsBetween(Window.unboundedPreceding, -1)
+    light = areas.select("area_id", name.alias("name"), F.size("geometry").alias("n"))
+    numbered = light.select("area_id", "name", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_poly"))
+    return (areas.select("area_id", "geometry").join(numbered, "area_id")
+            .select(F.col("name").alias("area_id"), "geometry", "first_poly"))
+
+
 def road_segments(roads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Non-degenerate segments of every road: way_id, part, j (contiguous), x1, y1, x2, y2."""
     parts = roads.select("way_id", *extra, F.posexplode("geometry").alias("part", "pts"))

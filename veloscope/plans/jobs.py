@@ -21,14 +21,16 @@ from ..functions import geodesy as G
 from ..functions import text as T
 from ..functions.text import ascii_slug
 from ..operators import aggregates as A
+from ..operators import connectivity as CON
 from ..operators import facilities as FAC
 from ..operators import spatial as SP
 from ..schemas import AREAS, FACILITIES, SUMMARY_COLUMNS
-from ..session import materialize, new_run_dir, read_table, run_timestamp
+from ..session import Scratch, materialize, new_run_dir, read_table, run_timestamp
 from ..sources import layers as L
 from ..sources import osm
 from ..sources import places as P
 from ..sources import regions as R
+from . import comparisons as C
 from . import export as X
 from . import network as N
 from . import run as RUN
@@ -394,6 +396,58 @@ def approx_area_road_km(spark: SparkSession, root: str) -> DataFrame:
     return N.approx_road_km(_areas(spark, root), _roads(spark, root))
 
 
+# -- networks as wholes and in comparison --------------------------------------------------------
+
+
+def _groups(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The highways of all areas, the current ways, and the connected groups of cycling infrastructure."""
+    ways = _freeze(osm.current_ways(read_table(spark, root, "osm_ways"))
+                   .where(F.col("tags").getItem("highway").isin(*SCANNED_ROADS)))
+    roads = _freeze(osm.keep_linestrings(osm.scan_highways(ways, _node_states(spark, root))))
+    highways = _freeze(N.highway_network(_areas(spark, root), roads))
+    cycle_roads = CON.cycle_roads(FAC.extract_facilities(highways))
+    return highways, ways, CON.road_groups(cycle_roads, ways, Scratch(spark, "road-groups"))
+
+
+def cycle_network_connectivity(spark: SparkSession, root: str) -> DataFrame:
+    """Number of connected groups of every area's cycling network, and the share of the largest."""
+    return CON.connectivity(_groups(spark, root)[2])
+
+
+def missing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Roads without cycling infrastructure that would join groups of their area's cycling network."""
+    highways, ways, groups = _groups(spark, root)
+    return CON.missing_links(highways, groups, ways)
+
+
+def country_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Roads and facilities of all cities of each country, overlapping cities counted once."""
+    return C.country_totals(_city_areas(spark, root, run_timestamp(spark)), _roads(spark, root),
+                            Scratch(spark, "country-totals"))
+
+
+def urban_rural_split(spark: SparkSession, root: str) -> DataFrame:
+    """Cycling infrastructure per km of main road, inside and outside the cities of each region."""
+    return C.urban_rural_split(_freeze(_nuts_areas(spark, root)), _city_areas(spark, root, run_timestamp(spark)),
+                               _roads(spark, root), Scratch(spark, "urban-rural"))
+
+
+def network_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Facility kilometres that the change feed added to and removed from every area, by type."""
+    from ..streaming.changes import apply_changes
+    before = _current_ways(spark, root)
+    changes = read_table(spark, root, "way_changes")
+    return C.network_changes(_areas(spark, root), before, apply_changes(before, changes), changes,
+                             _freeze(_node_states(spark, root)), Scratch(spark, "network-changes"))
+
+
+def infrastructure_history(spark: SparkSession, root: str, first_year: int = 2009,
+                           last_year: int = 2026) -> DataFrame:
+    """Facility kilometres of every area at the end of each year, by type."""
+    return C.infrastructure_history(_areas(spark, root), read_table(spark, root, "osm_ways"),
+                                    _node_states(spark, root), Scratch(spark, "history"), first_year, last_year)
+
+
 # -- summaries ---------------------------------------------------------------------------------
 
 
@@ -556,6 +610,13 @@ def stream_way_upserts(spark: SparkSession, root: str) -> DataFrame:
     return CH.stream_way_upserts(spark, root, new_run_dir(spark, "stream-upserts"))
 
 
+def stream_late_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of the four arrival files once, by its first delivery within seven days."""
+    from ..streaming.arrivals import take_arrivals
+    return take_arrivals(spark, root, [f"way_arrivals_{part}.parquet" for part in "abcd"],
+                         new_run_dir(spark, "stream-arrivals"))
+
+
 def stream_affected_areas(spark: SparkSession, root: str) -> DataFrame:
     """Areas whose measurements the streamed changes can alter, with the number of changes."""
     from ..streaming import changes as CH

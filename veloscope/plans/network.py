@@ -18,10 +18,11 @@ def highway_network(areas: DataFrame, roads: DataFrame, settings: Settings = DEF
 
     Columns: area_id, way_id, the 26 kept tag columns, length_km (WGS84) and geometry
     (the clipped pieces). A road meeting two areas appears in both. Areas with a faulty boundary
-    are left out.
+    are left out, and so are faulty rows of an area that comes in several (``territories``).
     """
     sound = areas.where(boundary_fault(F.col("geometry")).isNull())
-    clipped = S.clip_roads(sound.select("area_id", "geometry"), roads.select("way_id", "geometry"), settings.grid)
+    shape = [c for c in ("area_id", "geometry", "first_poly") if c in areas.columns]
+    clipped = S.clip_roads(sound.select(*shape), roads.select("way_id", "geometry"), settings.grid)
     measured = (clipped.select("area_id", "way_id", line_length_km(F.col("geometry")).alias("length_km"), "geometry")
                 .where(F.col("length_km") > 0))
     tags = osm.project_tags(roads, settings.vocabulary.kept_tags)
