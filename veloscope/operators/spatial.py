@@ -162,6 +162,16 @@ def territories(areas: DataFrame, name: Column) -> DataFrame:
             .select(F.col("name").alias("area_id"), "geometry", "first_poly"))
 
 
+def _with_extent(parts: Column) -> Column:
+    """Road parts whose points all coincide get a tenth of a micrometre of length, so that they have a segment."""
+    def extended(points: Column) -> Column:
+        first = F.get(points, 0)
+        end = F.struct((first["x"] + F.lit(1e-12)).alias("x"), first["y"].alias("y"))
+        return F.when(F.exists(points, lambda p: p != first), points).otherwise(F.array(first, end))
+
+    return F.transform(parts, extended)
+
+
 def road_segments(roads: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Non-degenerate segments of every road: way_id, part, j (contiguous), x1, y1, x2, y2."""
     parts = roads.select("way_id", *extra, F.posexplode("geometry").alias("part", "pts"))
@@ -310,7 +320,7 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
 
 def roads_in_areas(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
     """Every (area_id, way_id) whose line shares at least one point with the area (closed, holes excluded)."""
-    rows = cell_intervals(areas, roads, grid)
+    rows = cell_intervals(areas, roads.withColumn("geometry", _with_extent(F.col("geometry"))), grid)
     return (rows.where((F.size("ivs") > 0) | F.col("touch"))
             .select("area_id", "way_id").distinct())
 

@@ -258,13 +258,17 @@ def union_boundaries(spark: SparkSession, root: str) -> DataFrame:
     return P.union_boundaries(_catalog(spark, root), read_table(spark, root, "gazetteer"))
 
 
-def boundary_layer(spark: SparkSession, root: str) -> DataFrame:
-    """The stored city boundary layer (with surface and download date) and coordinates CSV."""
-    store = RUN.Store(spark, new_run_dir(spark, "boundaries"))
+def boundary_layer(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The stored city boundary layer (with surface and download date), coordinates CSV and place statuses.
+
+    ``folder`` names a store, whose areas keep their boundary and download date.
+    """
+    store = RUN.Store(spark, folder or new_run_dir(spark, "boundaries"))
     run_ts = run_timestamp(spark)
-    RUN.run_measurement(store, _city_areas(spark, root, run_ts), None, run_ts, stop_after="boundary")
+    result = RUN.run_measurement(store, _city_areas(spark, root, run_ts), None, run_ts, stop_after="boundary")
     layer = store.layer("boundaries").select(*AREAS.fieldNames())
     X.write_coordinates_csv(layer, store.path("coordinates_csv"))
+    store.record("place_status", _place_statuses(spark, root, _catalog(spark, root), result))
     return layer
 
 
@@ -465,11 +469,27 @@ def highway_network(spark: SparkSession, root: str) -> DataFrame:
     return store.layer("highways").drop("country_slug", "batch")
 
 
+def _place_statuses(spark: SparkSession, root: str, catalog: DataFrame, result: RUN.RunResult) -> DataFrame:
+    gazetteer = read_table(spark, root, "gazetteer")
+    return RUN.place_statuses(P.resolved_places(catalog, gazetteer), P.geocode_failures(catalog, gazetteer),
+                              result.statuses)
+
+
 def _report(spark: SparkSession, root: str, areas: DataFrame, label: str, overall: bool,
-            folder: str | None) -> DataFrame:
-    """Measure ``areas`` in the store ``folder``; areas that it already holds are not done again."""
+            folder: str | None, catalog: DataFrame | None = None) -> DataFrame:
+    """Measure ``areas`` in the store ``folder``; areas that it already holds are not done again.
+
+    For the places of a ``catalog``, their coordinates, the outcome of every place and the counts of
+    outcomes per country and stage are stored too.
+    """
     store = RUN.Store(spark, folder or new_run_dir(spark, label))
     result = RUN.run_measurement(store, areas, _roads(spark, root), run_timestamp(spark))
+    if catalog is not None:
+        boundaries = store.layer("boundaries").join(areas.select("area_id"), "area_id", "left_semi")
+        X.write_coordinates_csv(boundaries, store.path("coordinates_csv"))
+        store.record("place_status", _place_statuses(spark, root, catalog, result))
+        store.record("status_counts", RUN.status_counts(
+            store.recorded("place_status"), result.statuses.where("stage = 'highways'")))
     X.write_sorted_csv(result.summary, result.breakdown, store.path("country_csv"))
     if overall:
         X.write_overall_csv(result.summary, result.breakdown, store.path("overall_csv"))
@@ -490,13 +510,13 @@ def country_report(spark: SparkSession, root: str, country: str | None = None,
     """
     country = country if country is not None else first_country(spark, root)
     areas = _city_areas(spark, root, run_timestamp(spark), country)
-    return _report(spark, root, areas, "country", False, folder)
+    return _report(spark, root, areas, "country", False, folder, _catalog(spark, root, country))
 
 
 def all_countries_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The whole measurement for every catalog country, merged and sorted; resumes in ``folder``."""
     areas = _city_areas(spark, root, run_timestamp(spark))
-    return _report(spark, root, areas, "all-countries", True, folder)
+    return _report(spark, root, areas, "all-countries", True, folder, _catalog(spark, root))
 
 
 def nuts_report(spark: SparkSession, root: str, codes=None, folder: str | None = None) -> DataFrame:
@@ -512,12 +532,8 @@ def run_status_counts(spark: SparkSession, root: str) -> DataFrame:
     areas = R.city_areas(P.union_boundaries(catalog, gaz), run_ts).select(*R.AREA_COLUMNS)
     store = RUN.Store(spark, new_run_dir(spark, "status"))
     result = RUN.run_measurement(store, areas, _roads(spark, root), run_ts, stop_after="highways")
-    resolved = P.resolved_places(catalog, gaz)
-    place_status = resolved.select(
-        "country", F.when(F.col("osm_id").isNotNull(), F.lit("downloaded")).otherwise(F.lit("failed")).alias("status"))
-    # Each place's area status, for every place that resolved (several places may share an area).
-    area_status = result.statuses.where(F.col("stage") == "highways").select("area_id", "country", "status")
-    return RUN.status_counts(place_status, area_status)
+    return RUN.status_counts(_place_statuses(spark, root, catalog, result),
+                             result.statuses.where("stage = 'highways'"))
 
 
 def area_status_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

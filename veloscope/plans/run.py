@@ -112,6 +112,18 @@ class Store:
          .coalesce(1)
          .write.mode("append").partitionBy("stage", "batch").parquet(self.path("status")))
 
+    # -- outcomes of runs -------------------------------------------------------------------
+    def record(self, name: str, rows: DataFrame) -> None:
+        """Store the table ``name`` of the latest run; those of earlier runs stay as they are."""
+        last = max(L.list_dir_names(self.spark, self.path(name)), default=None)
+        rows.write.parquet(f"{self.path(name)}/{new_batch_id(last)}")
+
+    def recorded(self, name: str) -> DataFrame:
+        """The table ``name`` as the latest finished run left it."""
+        runs = [n for n in L.list_dir_names(self.spark, self.path(name))
+                if L.path_exists(self.spark, f"{self.path(name)}/{n}/_SUCCESS")]
+        return self.spark.read.parquet(f"{self.path(name)}/{max(runs)}")
+
     # -- layers -----------------------------------------------------------------------------
     def write_layer(self, name: str, rows: DataFrame, batch: str, country: DataFrame | None = None) -> None:
         """Write a stage's rows into a new batch folder of layer ``name``, partitioned by country slug.
@@ -297,6 +309,22 @@ def area_statuses(store: Store, areas: DataFrame) -> DataFrame:
                     F.coalesce("n_roads", F.lit(0)).cast("bigint").alias("n_roads")))
 
 
+def place_statuses(resolved: DataFrame, failures: DataFrame, statuses: DataFrame) -> DataFrame:
+    """country, name, area_id, status and reason of every catalog place in a run.
+
+    A place is 'downloaded' if the run stored its area, 'skipped' if that was stored before, and
+    'failed' if it has no boundary (``failures`` has the reasons) or a faulty one. ``statuses`` are those
+    of the run's areas.
+    """
+    boundary = statuses.where("stage = 'boundary'").select("area_id", "status")
+    reasons = failures.select("country", "name", "reason")
+    return (resolved.select("country", "name", F.col("osm_id").alias("area_id"))
+            .join(boundary, "area_id", "left").join(reasons, ["country", "name"], "left")
+            .withColumn("status", F.coalesce("status", F.lit("failed")))
+            .select("country", "name", "area_id", "status",
+                    F.when(F.col("status") == "failed", F.coalesce("reason", F.lit("faulty_boundary"))).alias("reason")))
+
+
 def status_counts(place_status: DataFrame, area_status: DataFrame) -> DataFrame:
     """country, stage, status, n with zero counts: boundary outcomes per place, network per area.
 
