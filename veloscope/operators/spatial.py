@@ -7,7 +7,7 @@ Plan, all DataFrame operations:
    passes through; these are the *boundary* cells. A sweep along the centre line of every
    cell row gives the sorted x of the edge crossings, so the inside/outside status of every
    cell centre is a parity count; cells without edges whose centre is inside are *interior*
-   cells. Cells fully outside are never materialised.
+   cells, of which complete squares are put together. Cells fully outside are never materialised.
 2. **Road segments** are exploded into the cells they pass through and equi-joined with the
    area cells on ``(cx, cy)``. The join is broadcast only when the area-cell table is
    measured to be small; otherwise it is a shuffle join on the cell key (adaptive execution
@@ -43,6 +43,8 @@ _ON_EDGE = 1e-11
 _T_TOL = 1e-12
 # Area-cell tables up to this many estimated bytes are broadcast to the road segments.
 BROADCAST_CELLS_BYTES = 64 * 1024 * 1024
+# Sizes of the cells that fill the inside of areas: their sides are 2 ** level grid cells.
+LEVELS = (0, 2, 4)
 
 
 def _ascending(start: Column, stop: Column) -> Column:
@@ -93,8 +95,11 @@ def polygon_edges(areas: DataFrame) -> DataFrame:
 
 
 def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
-    """Interior and boundary cells of every area: area_id, cx, cy, edges, around.
+    """Interior and boundary cells of every area: area_id, level, cx, cy, edges, around.
 
+    Boundary cells are single cells of the grid, on level 0. Interior ones are put together to squares
+    of up to 16 by 16, so that the inside of a large region takes few rows; ``cx`` and ``cy`` count in
+    cells of the row's level.
     ``edges`` lists struct(poly, ax, ay, bx, by) of the polygon edges passing through the cell
     (empty for interior cells); ``around`` lists the polygons that hold the cell's centre.
     An area is the union of its polygons, which may overlap, so each is followed on its own.
@@ -138,17 +143,36 @@ def area_cells(areas: DataFrame, grid: GridSpec = DEFAULT.grid) -> DataFrame:
     right_of_center = F.filter("rows", lambda row: F.size(F.filter(row["xs"], lambda x: x > center_x)) % 2 == 1)
     no_polygons = F.array().cast("array<int>")
     boundary_status = (boundary.join(rows_of_polygons, ["area_id", "cy"], "left")
-                       .select("area_id", "cx", "cy", "edges",
+                       .select("area_id", F.lit(LEVELS[0]).alias("level"), "cx", "cy", "edges",
                                F.coalesce(F.transform(right_of_center, lambda row: row["poly"]), no_polygons)
                                .alias("around")))
-    interior_only = (interior.join(boundary.select("area_id", "cx", "cy"), ["area_id", "cx", "cy"], "left_anti")
-                     .select("area_id", "cx", "cy",
+    inner = interior.join(boundary.select("area_id", "cx", "cy"), ["area_id", "cx", "cy"], "left_anti")
+    interior_only = (_larger_cells(inner)
+                     .select("area_id", "level", "cx", "cy",
                              F.array().cast("array<struct<poly:int,ax:double,ay:double,bx:double,by:double>>")
                              .alias("edges"),
                              no_polygons.alias("around")))
     return boundary_status.unionByName(interior_only)
 
 
+def _larger_cells(cells: DataFrame) -> DataFrame:
+    """Cells (area_id, cx, cy) with every complete square of them replaced by one cell of the next level."""
+    cells = cells.withColumn("level", F.lit(LEVELS[0]))
+    for lower, upper in zip(LEVELS, LEVELS[1:]):
+        def parent(c: str) -> Column:
+            return F.shiftright(c, upper - lower)
+
+        here = F.col("level") == lower
+        squares = (cells.where(here).groupBy("area_id", parent("cx").alias("px"), parent("cy").alias("py"))
+                   .agg(F.collect_list(F.struct(F.lit(lower).alias("level"), "cx", "cy")).alias("parts")))
+        whole = F.array(F.struct(F.lit(upper).alias("level"), F.col("px").alias("cx"), F.col("py").alias("cy")))
+        complete = F.size("parts") == 4 ** (upper - lower)
+        merged = squares.select("area_id", F.explode(F.when(complete, whole).otherwise(F.col("parts"))).alias("c"))
+        merged = merged.select("area_id", "c.cx", "c.cy", "c.level")
+        cells = merged if lower == LEVELS[0] else merged.unionByName(cells.where(~here))
+    return cells
+
+
 def territories(areas: DataFrame, name: Column) -> DataFrame:
     """The areas of each ``name`` as one area: area_id (the name), geometry and first_poly.
 
@@ -252,7 +276,11 @@ def cell_intervals(areas: DataFrame, roads: DataFrame, grid: GridSpec = DEFAULT.
     seg_cells = segs.select(
         "*", F.explode(_cells_of_segment(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"), k)).alias("cell")
     ).select("*", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy")).drop("cell")
-    j = seg_cells.join(cells, ["cx", "cy"])
+    # A cell of the road is looked up in area cells of every size; an area holds it in one at most.
+    keys = F.array(*[F.struct(F.lit(level).alias("level"), F.shiftright("cx", level).alias("kx"),
+                              F.shiftright("cy", level).alias("ky")) for level in LEVELS])
+    looked_up = seg_cells.select("*", F.explode(keys).alias("key")).select("*", "key.*").drop("key")
+    j = looked_up.join(cells.withColumnsRenamed({"cx": "kx", "cy": "ky"}), ["level", "kx", "ky"])
 
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     rx, ry = x2 - x1, y2 - y1
