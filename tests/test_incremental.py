@@ -23,7 +23,12 @@ from helpers import spark_rows
 RUN_TS = dt.datetime(2026, 12, 1, 10, 30)
 
 
-def test_refresh_equals_full_run_over_changed_ways(spark, sf001):
+def _killed(*args, **kwargs):
+    raise KeyboardInterrupt
+
+
+def test_refresh_equals_full_run_over_changed_ways(spark, sf001, monkeypatch):
+    """Two batches, the second of which is killed between its merge and its measurement and comes again."""
     tmp = tempfile.mkdtemp(prefix="veloscope-incr-")
     areas = J._areas(spark, sf001, RUN_TS)
     base = osm.current_ways(read_table(spark, sf001, "osm_ways"))
@@ -34,7 +39,13 @@ def test_refresh_equals_full_run_over_changed_ways(spark, sf001):
     table.initialize(base)
     store = RUN.Store(spark, os.path.join(tmp, "measure"))
     RUN.run_measurement(store, areas, osm.keep_linestrings(osm.scan_highways(table.current(), nodes)), RUN_TS)
-    CH.refresh_summaries(store, table, areas, changes, base, nodes, RUN_TS)
+    early = F.col("received_at") < "2026-12-15"
+    CH.refresh_summaries(store, table, areas, changes.where(early), base, nodes, RUN_TS, 0)
+    monkeypatch.setattr(RUN, "run_measurement", _killed)
+    with pytest.raises(KeyboardInterrupt):
+        CH.refresh_summaries(store, table, areas, changes.where(~early), base, nodes, RUN_TS, 1)
+    monkeypatch.undo()
+    CH.refresh_summaries(store, table, areas, changes.where(~early), base, nodes, RUN_TS, 1)
     got = store.layer("summary").select(*SUMMARY_COLUMNS)
 
     changed = CH.apply_changes(base, changes)

@@ -188,14 +188,15 @@ class RunResult:
 
 def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _dt.datetime,
                     overwrite: bool = False, stop_after: str | None = None,
-                    settings: Settings = DEFAULT) -> RunResult:
+                    settings: Settings = DEFAULT, highways: DataFrame | None = None) -> RunResult:
     """Measure ``areas`` (the AREAS columns) against ``roads`` (LineString roads with tags), resumably.
 
     Returns the committed summary and breakdown rows of the work list, and per stage the
     status of every area in this run: 'downloaded', 'skipped' or 'failed' at the boundary stage,
     'processed', 'empty', 'skipped' or 'failed' at the others. An area with a faulty boundary
     fails alone, and later runs try it again. ``stop_after`` ends the run after the named stage
-    (used to hand a run over between jobs).
+    (used to hand a run over between jobs). ``highways`` holds the clipped, measured roads of the areas
+    where they are known already; ``roads`` is not read then.
     """
     work = areas.select("area_id", "country")
     statuses = []
@@ -223,7 +224,7 @@ def run_measurement(store: Store, areas: DataFrame, roads: DataFrame, run_ts: _d
     todo = _pending(store, stored_areas, "highways", overwrite)
     if _has_rows(todo):
         batch = store.next_batch()
-        hw = N.highway_network(todo, roads, settings)
+        hw = N.highway_network(todo, roads, settings) if highways is None else highways
         store.write_layer("highways", hw, batch, country=todo)
         written = store.stored("highways").where(F.col("batch") == batch).select("area_id").distinct()
         status = (todo.select("area_id", "country", "geometry")
