@@ -33,9 +33,6 @@ SURFACE_STAT_TYPES = ("track", "shared_pedestrians")
 # Facility types in the order of the summary's km columns.
 FACILITY_TYPES = ("track", "lane", "shared_pedestrians", "busway", "street")
 
-# Statistical-region countries measured by default.
-DEFAULT_NUTS_CODES = ("BE", "NL", "LU")
-
 # Time format of the summary's Date column.
 RUN_DATE_FORMAT = "yyyy-MM-dd HH:mm"
 

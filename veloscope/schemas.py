@@ -64,18 +64,6 @@ WAYS = T.StructType([
     T.StructField("refs", T.ArrayType(T.LongType())),
 ])
 
-WAY_CHANGES = T.StructType([
-    T.StructField("change_id", T.LongType()),
-    T.StructField("way_id", T.LongType()),
-    T.StructField("version", T.IntegerType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("changeset", T.LongType()),
-    T.StructField("changed_at", T.TimestampType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("tags", TAGS),
-    T.StructField("refs", T.ArrayType(T.LongType())),
-])
-
 SUMMARY_COLUMNS = (
     "area_id", "area_kind", "country", "city", "lat_lon", "area_km2", "run_date",
     "main_km", "local_km", "local_contra_km", "local_oneway_km", "local_twoway_km",

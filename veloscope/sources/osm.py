@@ -110,12 +110,6 @@ def project_tags(roads: DataFrame, kept=KEPT_TAGS) -> DataFrame:
     return roads.select("way_id", *[F.col("tags").getItem(t).alias(column_name(t)) for t in kept])
 
 
-def road_tags(roads: DataFrame, kept=KEPT_TAGS) -> DataFrame:
-    """Kept tag columns next to the road geometry: the input of the spatial stage."""
-    return roads.select("way_id", *[F.col("tags").getItem(t).alias(column_name(t)) for t in kept],
-                        "geometry")
-
-
 def quarantine_bad_ways(ways: DataFrame, osm_nodes_states: DataFrame) -> DataFrame:
     """Current ways that cannot form a line, with the first reason that applies.
 
