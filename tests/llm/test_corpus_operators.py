@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -157,7 +158,7 @@ def test_plain_identifiers_match_their_patterns():
 
 @pytest.mark.parametrize("disguised, kind", [
     ("jo.doe [at] mail (dot) example (dot) com", "email"), ("jo at mail dot example dot com", "email"),
-    ("ｊｏ＠ｍａｉｌ．com", "email"), ("plus one two three four five five five zero one two", "phone"),
+    ("ｊｏ＠ｍａｉｌ．com", "email"), ("𝐣𝐨@mail.com", "email"), ("plus one two three four five five five zero one two", "phone"),
     ("٤٢٤٥١٠٠٥٨١١٦٩٩٣٠", "card"), ("4 2 four five 1 0 0 five 8 one 1 6 9 9 3 zero", "card")])
 def test_disguised_identifiers_keep_their_place(disguised, kind):
     """Made-up identifiers; nothing of the text around them is marked."""
@@ -179,6 +180,32 @@ def test_spoken_addresses_are_found_whole(address):
 
 def test_prose_is_not_taken_for_a_disguise():
     assert personal_data.find_all("Look at polka dot dresses at one of two shops (at home).") == []
+    assert personal_data.find_all("They met at noon dot matrix printers hummed.") == []
+
+
+def test_disguised_spans_among_plain_ones_match_all_pairs():
+    """Made-up texts; every disguised span is held against every plain one."""
+    rng = random.Random(6)
+    parts = ["jo@ex.com", "jо@ex.com", "1.2.3.4", "+1 234 567 8901", "４245100581169930", " ", "-", ".", "five", "а",
+             "4245100581169930", " [at] ", " dot com", "+", "０"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        changed, plain = personal_data.undisguise(text), personal_data.find_plain(text)
+        more = [] if changed is None else [
+            personal_data.Span(s.kind, *changed.source(s.start, s.end), False)
+            for s in personal_data.find_plain(changed.text)]
+        more = [s for s in more if not any(
+            p.start <= s.start and s.end <= p.end or p.kind != s.kind and p.start < s.end and s.start < p.end
+            for p in plain)]
+        assert personal_data.find_all(text) == personal_data.in_order(plain + more), text
+
+
+def test_texts_full_of_addresses_take_linear_time():
+    """A made-up text of megabytes, one letter of it in another script."""
+    text = "jo.doe@example.com, +1 234 567 8901; " * 50_000 + "jо@mail.com"
+    began = time.process_time()
+    assert len(personal_data.find_all(text)) == 100_001
+    assert time.process_time() - began < 30
 
 
 def test_rules_find_bad_texts_and_agree_with_their_expression(spark, sf01):

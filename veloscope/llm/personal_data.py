@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -101,13 +102,17 @@ _AT_SIGN = re.compile(_AT, re.I)
 _DOT_SIGN = re.compile(_DOT, re.I)
 #: Endings that are taken for an address after a mere full stop too, and in "at the dot com".
 _COMMON = r"(?:com|net|org|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl)\b"
+#: Longer endings that make prose an address where both signs are mere words; those of two letters do too.
+_SPOKEN_ENDINGS = (
+    r"(?:[a-z]{2}|com|net|org|edu|gov|mil|int|info|biz|name|pro|mobi|jobs|museum|travel|aero|coop|app|dev|xyz|online|"
+    r"site|shop|store|tech|cloud|blog|club|live|news|world|email|agency|academy|photography)\b")
 #: Words before "dot" that make it a spot in prose: "look at polka dot dresses".
 _SPOTS = "polka|the|an?|this|that|each|every|any|one|red|blue|green|black|white|yellow|tiny|small|little|big|single"
 #: "name at site dot com", any of its signs in brackets or written openly.
 _SPOKEN = re.compile(
     rf"\b[a-z0-9][a-z0-9._%+-]{{0,63}}(?P<at> at (?!(?:{_SPOTS}) dot (?!{_COMMON}))|@|{_AT})"
     rf"[a-z0-9-]{{1,63}}(?:(?: dot |\.|{_DOT})[a-z0-9-]{{1,63}})*"
-    rf"(?:(?: dot |{_DOT})[a-z]{{2,63}}\b|\.{_COMMON})", re.I)
+    rf"(?: dot {_SPOKEN_ENDINGS}|{_DOT}[a-z]{{2,63}}\b|\.{_COMMON})", re.I)
 _SPOKEN_DOT = re.compile(f" dot |{_DOT}", re.I)
 
 
@@ -154,7 +159,10 @@ def _plain_char(m: re.Match) -> str:
     if "‐" <= char <= "―" or char == "−":
         return "-"
     digit = unicodedata.decimal(char, None)
-    return char if digit is None else str(digit)
+    if digit is not None:
+        return str(digit)
+    plain = unicodedata.normalize("NFKC", char)  # letters in mathematical or other styles
+    return plain if plain.isascii() and len(plain) == 1 else char
 
 
 def _spelled_number(m: re.Match) -> str:
@@ -194,13 +202,21 @@ def find_all(text: str) -> list[Span]:
     changed = undisguise(text)
     if changed is None:
         return plain
-    more = []
-    for span in find_plain(changed.text):
-        start, end = changed.source(span.start, span.end)
-        if not any(p.start <= start and end <= p.end or p.kind != span.kind and p.start < end
-                   and start < p.end for p in plain):
-            more.append(Span(span.kind, start, end, False))
-    return in_order(plain + more)
+    ranges = {kind: [(s.start, s.end) for s in plain if s.kind == kind] for kind in KINDS}
+    ends = {kind: [end for _, end in ranges[kind]] for kind in KINDS}
+
+    def covered(kind: str, start: int, end: int) -> bool:
+        """Whether a plain span covers the range, or one of another kind overlaps it."""
+        for other in KINDS:  # spans of a kind don't overlap: only the first that ends later can
+            at = bisect_right(ends[other], start)
+            if at < len(ends[other]):
+                first, last = ranges[other][at]
+                if first <= start and end <= last or other != kind and first < end:
+                    return True
+        return False
+
+    found = [Span(s.kind, *changed.source(s.start, s.end), False) for s in find_plain(changed.text)]
+    return in_order(plain + [s for s in found if not covered(s.kind, s.start, s.end)])
 
 
 def redact(text: str, spans: list[Span]) -> str:
