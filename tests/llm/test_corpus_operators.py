@@ -257,6 +257,66 @@ def test_marks_at_the_ends_of_words_hide_no_item(item, around):
     assert [m[:2] for m in index.matches([text.encode()], 0.6, 0.8)] == [(0, 1)]
 
 
+def _bm25_shares(items, passage):
+    """Score of every item for a passage by the BM25 formula, as a share of its own text's score."""
+    words = [t.decode().lower().replace("?", "").replace(".", "").split() for _, t in items]
+    mean = sum(map(len, words)) / len(words)
+    for own in words:
+        weight = {}
+        for w in own:
+            held, tf = sum(w in other for other in words), own.count(w)
+            weight[w] = math.log(1 + (len(words) - held + 0.5) / (held + 0.5)) * 2.2 * tf / (
+                tf + 1.2 * (0.25 + 0.75 * len(own) / mean))
+        yield sum(v for w, v in weight.items() if w in passage) / sum(weight.values())
+
+
+@pytest.mark.parametrize("cells", [100, 1_000_000])
+def test_index_retrieves_what_the_formula_does(monkeypatch, cells):
+    monkeypatch.setattr(decontamination, "CELLS", cells)
+    rng = random.Random(11)
+    items = [(i, f"{_prose(rng, rng.randint(3, 30))}? {_prose(rng, 6)}.".encode()) for i in range(60)]
+    index = decontamination.ItemIndex(items)
+    number = {item: k for k, item in enumerate(index.ids)}
+    texts = [_prose(rng, 30).split() + items[i % 60][1].decode().replace("?", "").replace(".", "").split()[:i]
+             for i in range(40)]
+    known = [(index.terms[w.encode()], i) for i, t in enumerate(texts) for w in t if w.encode() in index.terms]
+    joined = np.arange(40) % 3 > 0
+    joined[-1] = False
+    got = {(at, item): score for at, item, score in index.retrieve(*np.array(known).T, joined, 0.3)}
+    expected = {}
+    for i, text in enumerate(texts):
+        passage = {*text, *(texts[i + 1] if joined[i] else ())}
+        expected |= {(i, number[k]): score for k, score in enumerate(_bm25_shares(items, passage)) if score >= 0.3}
+    assert got.keys() == expected.keys() and len(got) > 20
+    assert all(got[k] == pytest.approx(expected[k]) for k in got)
+
+
+def test_division_of_the_index_changes_no_score(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [(i, f"{_prose(rng, 20)}? {_prose(rng, 9)}.") for i in range(30)]
+    docs = spark.createDataFrame([(i, f"{_prose(rng, 50)} {t} {_prose(rng, 9)}") for i, t in items],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(decontamination.benchmark_matches(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "INDEX_WORDS", 100)
+    parts = sorted(decontamination.benchmark_matches(docs, benchmark).collect())
+    assert len(whole) >= 30 and [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert [r.score for r in parts] == pytest.approx([r.score for r in whole])
+
+
+def test_long_texts_full_of_items_take_linear_time():
+    """A made-up text of megabytes that repeats the items of a large benchmark."""
+    rng = random.Random(13)
+    words = [f"w{i}" for i in range(20_000)]
+    items = [(i, f"{' '.join(rng.choices(words, k=14))}? {' '.join(rng.choices(words, k=6))}.".encode())
+             for i in range(5_000)]
+    index = decontamination.ItemIndex(items)
+    assert sum(a.nbytes for a in vars(index).values() if isinstance(a, np.ndarray)) < 10_000_000
+    began = time.process_time()
+    found = {m[1] for m in index.matches([b" ".join(t for _, t in items * 4)], 0.6, 0.8)}
+    assert found == set(range(5_000)) and time.process_time() - began < 60
+
+
 def _tokens(text):
     return [*(text or "").encode().lower().split(), b""]
 
