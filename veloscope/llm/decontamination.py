@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veloscope.llm.sampling import document_key
 from veloscope.session import Scratch
 
 K1, B = 1.2, 0.75
@@ -265,9 +266,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     Every document is cut into overlapping passages twice as long as the longest item, and each
     passage queries a BM25 index of the items. Items above ``threshold`` are verified: at least
     ``min_overlap`` of the five-word shingles of both the question and the answer must occur in
-    the passage. Marks at the ends of words do not count. Items are indexed in parts of bounded size, and every part is held against all
-    documents, so any number of items can be checked. Documents without words and items without
-    words match nothing; an item id with several texts is found by each of them.
+    the passage. Marks at the ends of words do not count. Items are indexed in parts of bounded
+    size, and every part is held against all documents, so any number of items can be checked.
+    Documents without words and items without words match nothing; an item id with several texts
+    is found by each of them.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     spark = docs.sparkSession
@@ -291,6 +293,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item; rows with a null doc_id stay."""
-    found = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that contain no benchmark item; rows without a doc_id are judged by their text."""
+    key = document_key(docs)
+    found = benchmark_matches(docs.select(key.alias("doc_id"), "text"), benchmark)
+    leaked = found.select(F.col("doc_id").alias("leaked_document")).distinct()
+    return docs.join(leaked, key == leaked["leaked_document"], "left_anti").select(*docs.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from veloscope.llm.sampling import document_key
 from veloscope.session import Scratch
 
 #: Parts into which one pass over the sources cuts the range of exponents, and passes.
@@ -141,10 +142,11 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
 def mixed_documents(docs: DataFrame, max_repeats: float = 2.0) -> DataFrame:
     """The documents in their mixed sequence, with pass, block and position beside their columns.
 
-    Rows with the same doc_id move together.
+    Rows with the same doc_id move together, as do rows without one that have the same text.
     """
-    order = mix_sources(docs, max_repeats).groupBy("doc_id", "pass", "position").agg(
-        F.min("block").alias("block"))
-    return docs.drop("pass", "block", "position").join(order, "doc_id").select(
-        *[c for c in docs.columns if c not in ("pass", "block", "position")],
-        "pass", "block", "position")
+    key = document_key(docs)
+    order = mix_sources(docs.select(key.alias("doc_id"), "source", "text"), max_repeats).groupBy(
+        "doc_id", "pass", "position").agg(F.min("block").alias("block")).withColumnRenamed("doc_id", "document")
+    places = ("pass", "block", "position")
+    return docs.join(order, key == order["document"]).select(
+        *[docs[c] for c in docs.columns if c not in places], *[order[c] for c in places])

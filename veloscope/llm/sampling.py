@@ -23,3 +23,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: list[str], rows:
         *[F.min(n).alias(n) for n in names])
     chosen = one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def document_key(docs: DataFrame) -> Column:
+    """The doc_id of each row, or for rows without one a number above all usual ids made of the text."""
+    from_text = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(docs["text"]), 2)
+    return F.coalesce(docs["doc_id"].cast("long"), from_text)

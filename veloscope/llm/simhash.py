@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veloscope.llm.components import connected_components, local_forest
+from veloscope.llm.sampling import document_key
 from veloscope.session import Scratch
 
 FINGERPRINT_BYTES = 8
@@ -167,8 +168,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays.
 
-    Rows with the same doc_id count as one document and stay or go together.
+    Rows with the same doc_id count as one document and stay or go together. Rows without a doc_id
+    are documents of their own: one stays if nothing with a doc_id is like it.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
+    rows = docs.where("doc_id is not null").unionByName(unnamed)
+    key = document_key(rows)
+    groups = simhash_groups(rows.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_of_group"))
+    return rows.join(first, key == first["first_of_group"], "left_semi").select(*docs.columns)
