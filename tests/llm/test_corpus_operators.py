@@ -440,3 +440,17 @@ def test_long_reply_chains(spark):
     turns = [(1, 0, "text 0")] + [(1, i, f"> text {i - 1}\ntext {i}") for i in range(1, 200)]
     rows = quotations.reply_ordered_conversations(spark.createDataFrame(turns, "conv_id long, turn long, text string"))
     assert [(r.turn, r.thread, r.depth) for r in rows.collect()] == [(i, 0, i) for i in range(200)]
+
+
+def test_rewrapped_and_nested_quotes_find_their_origin(spark):
+    """Made-up messages whose quotations have other line breaks than the originals."""
+    turns = [
+        (1, "Shall we meet at the old\nharbour on Monday?\n\nBring the maps."),
+        (2, "> Shall we meet\n> at the old harbour on\n> Monday?\nMonday suits me, but\nnot before noon."),
+        (3, ">> Shall we meet at the old harbour\n>> on Monday?\n> Monday suits me,\n> but not before noon.\nNoon then."),
+        (4, "> Shall we meet at the old harbour on Monday? Bring\n> the maps.\nWhich maps?"),
+        (5, "> the maps\nNobody wrote this line alone."), (6, "> > >\n>\n\n"), (7, "> Bring the\n>> maps.\nSomething else.")]
+    found = quotations.reply_ordered_conversations(
+        spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, text string")).collect()
+    assert {r.turn: r.parent for r in found} == {1: None, 2: 1, 3: 2, 4: 1, 5: None, 6: None, 7: None}
+    assert {r.turn: r.linked_passages for r in found} == {1: 0, 2: 1, 3: 2, 4: 1, 5: 0, 6: 0, 7: 0}

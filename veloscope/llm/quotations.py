@@ -25,21 +25,42 @@ def _level(line: Column) -> Column:
 
 def _normal(line: Column) -> Column:
     """A line without quote marks, in lower case, its letters and digits alone."""
-    return F.regexp_replace(F.lower(F.regexp_replace(line, _QUOTE_MARKS, "")), r"[^\p{L}\p{N}]+", " ")
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _QUOTE_MARKS, "")), r"[^\p{L}\p{N}]+", " "))
 
 
-def parsed_lines(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, level, line): each line with letters or digits, as a 128-bit hash pair.
+def _joined(lines: Column) -> Column:
+    """The words of several lines, wherever the line breaks are."""
+    return F.array_join(F.transform(lines, lambda line: line["words"]), " ")
 
-    Repeated lines of a message at the same level count once.
+
+def _passages(lines: Column) -> Column:
+    """Runs of lines at one quote level without a blank line, and all that the author wrote, as one text each."""
+    begins = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | _let(
+        F.get(lines, i - 1), lambda above: (above["words"] == "") | (above["level"] != F.get(lines, i)["level"])))
+    runs = _let(begins, lambda begins: F.transform(begins, lambda i, k: F.struct(
+        F.get(lines, i)["level"].alias("level"),
+        _joined(F.slice(lines, i + 1, F.coalesce(F.get(begins, k + 1), F.size(lines)) - i)).alias("words"))))
+    own = F.filter(lines, lambda line: (line["level"] == 0) & (line["words"] != ""))
+    return F.transform(F.concat(runs, F.array(F.struct(F.lit(0).alias("level"), _joined(own).alias("words")))),
+                       lambda run: F.struct(run["level"].alias("level"), F.trim(run["words"]).alias("words")))
+
+
+def parsed_quotes(messages: DataFrame) -> DataFrame:
+    """(conv_id, turn, whole, level, words): passages and single lines as 128-bit hash pairs.
+
+    ``whole`` tells passages from lines. Lines find quotations of a part of a passage; passages
+    those whose line breaks have moved. What a message repeats at the same level counts once.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\r?\n")
-    hashed = F.transform(lines, lambda line: _let(_normal(line), lambda n: F.when(
-        F.trim(n) != "", F.struct(
-            _level(line).alias("level"),
-            F.struct(F.xxhash64(F.trim(n)).alias("a"), F.xxhash64(F.lit("second"), F.trim(n)).alias("b")).alias("line")))))
-    found = F.array_distinct(F.filter(hashed, lambda h: h.isNotNull()))
-    return messages.select(*KEY, F.inline(found))
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\r?\n"), lambda line: F.struct(
+        _level(line).alias("level"), _normal(line).alias("words")))
+
+    def hashed(texts: Column, whole: bool) -> Column:
+        return F.transform(F.filter(texts, lambda t: t["words"] != ""), lambda t: F.struct(
+            F.lit(whole).alias("whole"), t["level"].alias("level"),
+            F.struct(F.xxhash64(t["words"]).alias("a"), F.xxhash64(F.lit("second"), t["words"]).alias("b")).alias("words")))
+
+    return messages.select(*KEY, F.inline(_let(lines, lambda lines: F.array_distinct(
+        F.concat(hashed(lines, False), hashed(_passages(lines), True))))))
 
 
 def own_text(text: Column) -> Column:
@@ -48,19 +69,20 @@ def own_text(text: Column) -> Column:
     return F.trim(F.array_join(kept, "\n"))
 
 
-def quote_links(lines: DataFrame) -> DataFrame:
-    """(conv_id, turn, level, origin, n_lines): where the passage of each quote level comes from.
+def quote_links(quotes: DataFrame) -> DataFrame:
+    """(conv_id, turn, level, origin, n_passages, n_lines): where the text of each quote level comes from.
 
-    A line belongs to the message of the conversation that wrote it first, if that came before
-    the quoting one; a passage to the message that has most of its lines, the first of several.
-    First authors are found by a combined minimum, so a line that very many messages share meets
-    no more than one row.
+    A passage or line belongs to the message of the conversation that wrote it first, if that came
+    before the quoting one; a level to the message that has most of its passages, then most of its
+    lines, the first of several. First authors are found by a combined minimum, so a line that very
+    many messages share meets no more than one row.
     """
-    wrote = lines.where("level = 0").groupBy("conv_id", "line").agg(F.min("turn").alias("origin"))
-    quoted = lines.where("level > 0").join(wrote, ["conv_id", "line"]).where("origin < turn")
-    votes = quoted.groupBy(*KEY, "level", "origin").agg(F.count("*").alias("n_lines"))
-    return votes.groupBy(*KEY, "level").agg(
-        F.max_by(F.struct("origin", "n_lines"), F.struct("n_lines", -F.col("origin"))).alias("best")
+    wrote = quotes.where("level = 0").groupBy("conv_id", "words").agg(F.min("turn").alias("origin"))
+    quoted = quotes.where("level > 0").join(wrote, ["conv_id", "words"]).where("origin < turn")
+    votes = quoted.groupBy(*KEY, "level", "origin").agg(
+        F.count_if("whole").alias("n_passages"), F.count_if(~F.col("whole")).alias("n_lines"))
+    return votes.groupBy(*KEY, "level").agg(F.max_by(
+        F.struct("origin", "n_passages", "n_lines"), F.struct("n_passages", "n_lines", -F.col("origin"))).alias("best")
     ).select(*KEY, "level", "best.*")
 
 
@@ -97,13 +119,13 @@ def reply_ordered_conversations(messages: DataFrame) -> DataFrame:
     """
     scratch = Scratch(messages.sparkSession, "quotations")
     whole = messages.where("conv_id is not null and turn is not null")
-    links = quote_links(scratch.save(parsed_lines(whole)))
+    links = quote_links(scratch.save(parsed_quotes(whole)))
     parents = links.groupBy(*KEY).agg(
         F.min_by("origin", "level").alias("parent"), F.count("*").alias("linked_levels"),
-        F.sum("n_lines").alias("linked_lines"))
+        F.sum("n_passages").alias("linked_passages"), F.sum("n_lines").alias("linked_lines"))
     replies = scratch.save(whole.select(*KEY).distinct().join(parents, KEY, "left"))
     trees = reply_trees(replies, scratch).join(replies, KEY)
-    named = ["thread", "parent", "depth", "linked_levels", "linked_lines"]
+    named = ["thread", "parent", "depth", "linked_levels", "linked_passages", "linked_lines"]
     kept = [c for c in messages.columns if c not in (*KEY, "text", *named)]
     return (
         messages.select(*KEY, *kept, own_text(F.col("text")).alias("text")).join(trees, KEY, "left")
