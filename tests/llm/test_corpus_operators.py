@@ -136,6 +136,17 @@ def test_token_counts_of_pieces_add_up():
     assert tokens.PieceCounter(count)(texts) == count(texts)
 
 
+def test_batches_and_remembered_pieces_are_bounded_by_bytes(monkeypatch):
+    texts = ["日本語" * 10, "a" * 50, "b" * 41, "é" * 500, "", "c"]
+    assert list(tokens.by_bytes(texts, 91)) == [texts[:1], texts[1:3], texts[3:4], texts[4:]]
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 10_000)
+    counter = tokens.PieceCounter(lambda batch: [len(text) for text in batch])
+    for i in range(50):
+        long = f"x {i}{'y' * 3_000} z"
+        assert counter([long, "x"]) == [len(long), 1]
+        assert sum(map(len, counter._known)) < 15_000
+
+
 def test_plain_identifiers_match_their_patterns():
     """Made-up strings of digits, marks and addresses."""
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",

@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes encoded in one call, and different pieces whose lengths are remembered.
+#: Bytes encoded in one call.
 BATCH_BYTES = 1_000_000
-KNOWN_PIECES = 1_000_000
+#: Bytes of the pieces whose token counts are remembered, each with what Python needs to hold it.
+KNOWN_BYTES = 150_000_000
+PIECE_OVERHEAD = 130
 
 _UNEVEN_SPACE = re.compile(r" \s|\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -37,12 +39,15 @@ class PieceCounter:
     def __init__(self, count: Callable[[list[str]], list[int]]):
         self._count = count
         self._known: dict[str, int] = {}
+        self._known_bytes = 0
 
     def __call__(self, texts: list[str]) -> list[int]:
         cut = [pieces(text) for text in texts]
-        if len(self._known) > KNOWN_PIECES:
+        if self._known_bytes > KNOWN_BYTES:
             self._known.clear()
+            self._known_bytes = 0
         new = set().union(*(p[1:] for p in cut)).difference(self._known)
+        self._known_bytes += sum(map(utf8_length, new)) + PIECE_OVERHEAD * len(new)
         for batch in by_bytes(sorted(new)):
             self._known.update(zip(batch, self._count([" " + piece for piece in batch])))
         first = [n for batch in by_bytes([p[0] for p in cut]) for n in self._count(batch)]
@@ -50,16 +55,22 @@ class PieceCounter:
         return [n + sum(map(length, p[1:])) for n, p in zip(first, cut)]
 
 
-def by_bytes(texts: Iterable[str], most: int = BATCH_BYTES) -> Iterator[list[str]]:
-    """Consecutive batches of about ``most`` characters each; a longer text is its own batch."""
+def utf8_length(text: str) -> int:
+    return len(text) if text.isascii() else len(text.encode("utf-8", "surrogatepass"))
+
+
+def by_bytes(texts: Iterable[str], most: int | None = None) -> Iterator[list[str]]:
+    """Consecutive batches of at most ``most`` bytes (BATCH_BYTES) each; a longer text is its own batch."""
+    most = BATCH_BYTES if most is None else most
     batch: list[str] = []
     size = 0
     for text in texts:
-        if batch and size + len(text) > most:
+        more = utf8_length(text)
+        if batch and size + more > most:
             yield batch
             batch, size = [], 0
         batch.append(text)
-        size += len(text)
+        size += more
     if batch:
         yield batch
 
