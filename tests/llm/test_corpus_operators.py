@@ -343,17 +343,27 @@ def test_each_previous_word_has_its_own_followers(spark):
     assert min(score[0], score[3]) > max(score[1], score[2]) + 1
 
 
-def test_restaurants_predict_distributions_and_beat_word_frequencies(spark, sf01):
-    rng = np.random.default_rng(3)
-    customers = rng.poisson(0.7, (5, 41)) * rng.integers(1, 60, (5, 41))
-    customers[:, 40] = 0  # the unseen word
-    pairs = spark.createDataFrame([(c, w, int(n)) for (c, w), n in np.ndenumerate(customers)],
-                                  "context long, word long, customers long")
-    scores = pitman_yor.pair_scores(pairs, Scratch(spark))[0].collect()
-    chances = np.zeros((5, 41))
-    for r in scores:
-        chances[r.context, r.word] = 10 ** r.score
-    assert np.allclose(chances.sum(axis=1), 1) and (chances > 0).all()
+@pytest.mark.parametrize("hot_share", [1e-3, 2.0])
+def test_predictions_of_all_texts_add_up_to_one(spark, monkeypatch, hot_share):
+    """A text's score walks from its start over its words to its end. Scores of one and two words give the matrix
+    of all steps, scaled; its largest eigenvalue is 1 if the predictions after every word add up to 1."""
+    monkeypatch.setattr(pitman_yor, "HOT_SHARE", hot_share)  # all contexts split, or none
+    monkeypatch.setattr(pitman_yor, "BLOCK_TOKENS", 3_000)
+    rng = random.Random(7)
+    words = ["a", "b", "c", "d", "unseen"]
+    learnt = [" ".join(rng.choices(words[:4], [9, 4, 2, 1], k=rng.randint(0, 12))) for _ in range(3_000)]
+    asked = ["", *words, *(f"{v} {w}" for v in words for w in words)]
+    docs = spark.createDataFrame(list(enumerate(learnt + asked)), "doc_id long, text string")
+    rows = pitman_yor.corpus_scores(docs, F.col("doc_id") < len(learnt)).where(F.col("doc_id") >= len(learnt))
+    chance = {asked[r.doc_id - len(learnt)]: 10 ** r.score for r in rows.collect()}
+    steps = np.ones((6, 6))
+    steps[0] = [chance[w] for w in ["", *words]]
+    for i, v in enumerate(words):
+        steps[i + 1, 1:] = [chance[f"{v} {w}"] / chance[v] for w in words]
+    assert max(abs(np.linalg.eigvals(steps))) == pytest.approx(1, abs=1e-5)
+
+
+def test_restaurants_beat_word_frequencies(spark, sf01):
     docs = read_table(spark, sf01, "documents")
     rows = pitman_yor.corpus_scores(docs, F.col("doc_id") % 5 != 1).collect()
     held_out = [r for r in rows if r.doc_id % 5 == 1]
