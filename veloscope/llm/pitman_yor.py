@@ -29,7 +29,7 @@ DISCOUNT, STRENGTH = 0.5, 10.0
 CHUNK_BYTES = 1_000_000
 #: Tokens packed together before the shuffle, and those that a bucket of contexts is made for.
 BLOCK_TOKENS = 2_000_000
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 LEAST_BUCKETS = 24
 #: A context with this share of all tokens is split by word over all buckets.
 HOT_SHARE = 1e-3
@@ -83,10 +83,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.nd
 
 
 def _pack(**arrays: np.ndarray) -> bytes:
-    """Arrays as bytes, counts and positions in the smallest type that holds them."""
-    return pickle.dumps({name: a.astype(np.min_scalar_type(a.max(initial=0)))
-                         if a.dtype.kind in "iu" and a.min(initial=0) >= 0 else a
-                         for name, a in arrays.items()}, protocol=5)
+    """Arrays as compressed bytes: counts and positions in the smallest type that holds them, each byte of them apart."""
+    planes = {}
+    for name, a in arrays.items():
+        if a.dtype.kind in "iu" and a.min(initial=0) >= 0:
+            a = a.astype(np.min_scalar_type(a.max(initial=0)))
+        split = np.ascontiguousarray(a).reshape(-1).view(np.uint8).reshape(-1, a.itemsize).T
+        planes[name] = a.dtype.str, a.shape, split.tobytes()
+    raw = pickle.dumps(planes, protocol=5)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Buffer) -> dict[str, np.ndarray]:
+    size = int.from_bytes(packed[:8].to_pybytes(), "little")
+    planes = pickle.loads(pa.decompress(packed[8:], size, codec="zstd"))
+    return {name: np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T)
+            .reshape(-1).view(kind).reshape(shape) for name, (kind, shape, data) in planes.items()}
 
 
 def _steps(*columns: np.ndarray) -> np.ndarray:
@@ -178,9 +190,10 @@ def pack_tokens(docs: DataFrame, training: Column, buckets: int, hot: np.ndarray
 def _by_target(messages: DataFrame, answer: Callable[[int, list[tuple]], list[tuple]]) -> DataFrame:
     """The messages that every target sends after it has read its own, as (source, kind, content) in order."""
     def run(table: pa.Table) -> pa.Table:
-        rows = zip(*(table.column(c).to_pylist() for c in ("target", "kind", "source", "payload")))
-        rows = sorted(rows, key=lambda r: r[1:3])
-        return _messages(answer(rows[0][0], [(s, k, pickle.loads(p)) for _, k, s, p in rows]))
+        payload = table.column("payload")
+        order = sorted(zip(table.column("kind").to_pylist(), table.column("source").to_pylist(), range(len(table))))
+        return _messages(answer(table.column("target")[0].as_py(),
+                                [(source, kind, _unpack(payload[i].as_buffer())) for kind, source, i in order]))
 
     return messages.groupBy("target").applyInArrow(run, _MESSAGE)
 
@@ -203,7 +216,7 @@ def _open_bucket(buckets: int, hot: np.ndarray) -> Callable:
         for _, b in blocks:
             mine, menu = house[h:h + len(b["contexts"])], dish[d:d + len(b["words"])]
             h, d = h + len(mine), d + len(menu)
-            codes.append(np.repeat(mine, b["width"]) * len(words) + menu[b["dish"]])
+            codes.append(np.repeat(mine, b["width"]) * len(words) + menu[b.pop("dish")])
         pairs = np.unique(np.concatenate(codes))
         customers = np.zeros(len(pairs), np.int64)
         out = []
@@ -397,7 +410,7 @@ def _score_bucket(total: int, known: int, spread: float) -> Callable:
 
 def _document_scores(table: pa.Table) -> pa.Table:
     """The scores of a block's documents: the sums of what all buckets found."""
-    parts = [pickle.loads(p) for p in table.column("payload").to_pylist()]
+    parts = [_unpack(p.as_buffer()) for p in table.column("payload")]
     names = next(p for p in parts if "ids" in p)
     texts = np.concatenate([p["texts"] for p in parts])
     sums = {k: np.bincount(texts, np.concatenate([p[k] for p in parts]), len(names["ids"]))
