@@ -28,7 +28,7 @@ DISCOUNT, STRENGTH = 0.5, 10.0
 #: Bytes of text whose words are numbered at a time; a longer text is taken alone.
 CHUNK_BYTES = 1_000_000
 #: Tokens packed together before the shuffle, and those that a bucket of contexts is made for.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_500_000
 BUCKET_TOKENS = 2_000_000
 LEAST_BUCKETS = 24
 #: A context with this share of all tokens is split by word over all buckets.
@@ -76,8 +76,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.nd
             docs.append(batch.slice(first, last - first).select(range(batch.num_columns - 1)))
             size += len(word)
             if size >= BLOCK_TOKENS:
-                yield pa.Table.from_batches(docs), np.concatenate(rows), np.concatenate(words)
+                block = [pa.Table.from_batches(docs), np.concatenate(rows), np.concatenate(words)]
                 docs, rows, words, size = [], [], [], 0
+                yield block.pop(0), block.pop(0), block.pop(0)
     if docs:
         yield pa.Table.from_batches(docs), np.concatenate(rows), np.concatenate(words)
 
@@ -147,19 +148,32 @@ def _messages(rows: list[tuple]) -> pa.Table:
                     ["target", "source", "kind", "payload", "sums"])
 
 
+def _pair_codes(word: np.ndarray, buckets: int, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words, and for every token one number made of its bucket, its context and itself."""
+    keys, dish = np.unique(word, return_inverse=True)
+    house = np.concatenate(([0], dish[:-1]))  # END is the least key and ends every text
+    code = keys[house]
+    split = _is_in(keys, hot)[house]
+    code[split] ^= word[split] * np.uint64(_BASE)
+    code *= np.uint64(_BASE)
+    code >>= np.uint64(32)
+    code %= np.uint64(buckets)
+    for part in (house, dish):
+        code *= np.uint64(len(keys))
+        code += part.view(np.uint64)
+    return keys, code.view(np.int64)
+
+
 def pack_tokens(docs: DataFrame, training: Column, buckets: int, hot: np.ndarray) -> DataFrame:
     """Messages to the buckets: for every block of texts, its different pairs and the texts that hold them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (ids, row, word) in enumerate(_blocks(batches)):
             block = (TaskContext.get().partitionId() << 32) + number
-            keys, dish = np.unique(word, return_inverse=True)
-            house = np.concatenate(([0], dish[:-1]))  # END is the least key and ends every text
-            place = keys[house]
-            place = np.where(_is_in(place, hot), place ^ (word * np.uint64(_BASE)), place)
-            bucket = ((place * np.uint64(_BASE) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            code = (bucket * len(keys) + house) * len(keys) + dish
+            keys, code = _pair_codes(word, buckets, hot)
+            del word
             order = np.argsort(code, kind="stable")
             code, row = code[order], row[order]
+            del order
             entry = _steps(code, row)
             times, code, row = np.diff(entry, append=len(code)), code[entry], row[entry]
             pair = _steps(code)
