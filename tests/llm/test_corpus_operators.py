@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from veloscope.llm import decontamination, mixing, passage_attention, personal_data, pitman_yor
 from veloscope.llm import quality_rules, quotations, simhash, tokens, toxicity
 from veloscope.llm.components import connected_components
+from veloscope.operators import components
 from veloscope.session import Scratch, read_table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, n_words string, pass int"
@@ -98,6 +99,15 @@ def test_components_of_chains_and_stars(spark):
     assert [got.get(i, i) for i in range(100)] == _brute_components(100, pairs)
 
 
+def test_no_table_of_nodes_or_links_is_broadcast(spark):
+    nodes = spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    links = spark.range(1000).select(F.col("id").alias("node"), (F.col("id") / 2).cast("long").alias("component"))
+    for table in (simhash.near_links(nodes, 4, Scratch(spark, "test")), components._large_star(links),
+                  components._small_star(links)):
+        table.collect()
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("max_bits", [1, 4, 6])
 def test_every_near_pair_of_fingerprints_meets(max_bits):
     rng = random.Random(max_bits)

@@ -100,13 +100,15 @@ def near_links(nodes: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
     ``nodes`` holds distinct fingerprints with one ``node`` id each. Pairs that meet in the index
     are kept if they share the guaranteed number of bytes, then verified by their bit distance.
     Only a spanning forest of each compared group is returned, never all its pairs.
+    Entries are many times the size of the nodes they come from, by which Spark would judge them
+    small enough to broadcast, so both sides of their join are always shuffled.
     """
     keys = F.array(*[_entry_key(i, p) for i, p in enumerate(index_positions(max_bits))])
     entries = nodes.select("node", "fingerprint", F.explode(keys).alias("entry"))
     shared = entries.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK)
     met = (
-        entries.join(shared, "entry")
+        entries.join(shared.hint("merge"), "entry")
         .withColumn("blocks", blocks)
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -159,9 +161,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     prints = scratch.save(fingerprints(docs.where("doc_id is not null"), shingle_words))
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     groups = connected_components(near_links(nodes, max_bits, scratch), scratch)
-    by_print = nodes.join(groups, "node", "left").select(
+    by_print = nodes.join(groups.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(by_print, "fingerprint").select(
+    return prints.join(by_print.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

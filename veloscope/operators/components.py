@@ -15,8 +15,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` has two long columns, ``a`` and ``b``. Each pass ties all larger neighbours of a
     node to its smallest neighbour, then all smaller ones, until only stars around the smallest
     node remain; the number of passes grows with the logarithm of the longest chain. The minimum
-    is combined before each shuffle, and the joins are plain equi-joins, so a node with very many
-    links is split by adaptive execution. No links give no rows; self-links and nulls are ignored.
+    is combined before each shuffle, and the joins are sort-merge joins, so a node with very many
+    links is split by adaptive execution and no table of nodes is gathered on the driver. No links give no rows; self-links and nulls are ignored.
     """
     stars = scratch.save(
         links.where("a <> b")
@@ -38,14 +38,14 @@ def _large_star(links: DataFrame) -> DataFrame:
         links.select(F.col("component").alias("node"), F.col("node").alias("component")))
     lowest = both.groupBy("node").agg(F.min("component").alias("low"))
     return (
-        both.join(lowest, "node").where("component > node")
+        both.join(lowest.hint("merge"), "node").where("component > node")
         .select(F.col("component").alias("node"), F.least("low", "node").alias("component"))
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("component").alias("low"))
-    tied = links.join(lowest, "node").where("component <> low").select(
+    tied = links.join(lowest.hint("merge"), "node").where("component <> low").select(
         F.col("component").alias("node"), F.col("low").alias("component"))
     return tied.unionByName(lowest.select("node", F.col("low").alias("component")))
 
