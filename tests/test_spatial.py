@@ -66,6 +66,23 @@ def test_clipping_keeps_vertices_and_direction(spark):
         [(1.0, 0.5), (0.5, 0.5), (0.5, 0.7), (1.0, 0.7)]]
 
 
+def test_only_roads_at_an_edge_are_cut(spark):
+    """A road that is off all edges is placed whole, in a cell with an edge too."""
+    areas = _areas(spark, [("A", [[_sq(0.003, 0.003, 1.0, 1.0)]])])
+    roads = _roads(spark, [
+        (1, [[(0.5, 0.5), (0.6, 0.6)]]),              # in inner cells
+        (2, [[(0.005, 0.005), (0.006, 0.007)]]),      # in a cell with edges, inside
+        (3, [[(0.001, 0.001), (0.002, 0.001)]]),      # in the same cell, outside
+        (4, [[(0.001, 0.005), (0.006, 0.005)]]),      # across an edge
+    ])
+    near = {r.way_id: r.cells for r in SP.roads_near_areas(areas, roads, GridSpec(64)).collect()}
+    assert set(near) == {1, 2, 4}
+    assert near[1] is None and near[2] is None and near[4]
+    clipped = {r.way_id: r.geometry for r in SP.clip_roads(areas, roads, GridSpec(64)).collect()}
+    assert [(p.x, p.y) for p in clipped[4][0]] == [(0.003, 0.005), (0.006, 0.005)]
+    assert [(p.x, p.y) for p in clipped[1][0]] == [(0.5, 0.5), (0.6, 0.6)]
+
+
 @pytest.fixture(scope="module")
 def brute_force(spark, sf001):
     """Pairs and clipped lengths of the sf0.001 roads and areas, by the quadratic method."""
