@@ -83,6 +83,14 @@ def test_only_roads_at_an_edge_are_cut(spark):
     assert [(p.x, p.y) for p in clipped[1][0]] == [(0.5, 0.5), (0.6, 0.6)]
 
 
+def test_road_that_lacks_a_coordinate_keeps_its_other_segments(spark):
+    areas = _areas(spark, [("A", [[_sq(0.0, 0.0, 1.0, 1.0)]])])
+    # Made up for the test: the last vertex has no latitude.
+    roads = _roads(spark, [(1, [[(0.2, 0.2), (0.3, 0.2), (0.4, None)]])])
+    clipped = SP.clip_roads(areas, roads, GridSpec(64)).collect()
+    assert [[(p.x, p.y) for p in part] for part in clipped[0].geometry] == [[(0.2, 0.2), (0.3, 0.2)]]
+
+
 @pytest.fixture(scope="module")
 def brute_force(spark, sf001):
     """Pairs and clipped lengths of the sf0.001 roads and areas, by the quadratic method."""
