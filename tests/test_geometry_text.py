@@ -39,6 +39,12 @@ def test_repeated_vertices_add_nothing(spark):
     assert _line_km(spark, [(0.0, 0.0), (0.0, 0.0), (1.0, 0.0)]) == pytest.approx(111.319491, abs=1e-6)
 
 
+def test_length_takes_shared_terms_once(spark):
+    """Expressions inside arrays are evaluated as often as they are written."""
+    written = str(G.line_length_km(F.col("g"))).lower()
+    assert written.count("sin(") + written.count("sqrt(") < 20
+
+
 def _sq(x0, y0, x1, y1, reverse=False):
     ring = [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
     return ring[::-1] if reverse else ring
