@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veloscope.config import GridSpec
 from veloscope.functions.geodesy import line_length_km
+from veloscope.operators import cutting
 from veloscope.operators import spatial as SP
 from veloscope.plans import jobs as J
 
@@ -91,6 +92,23 @@ def test_road_that_lacks_a_coordinate_keeps_its_other_segments(spark):
     assert [[(p.x, p.y) for p in part] for part in clipped[0].geometry] == [[(0.2, 0.2), (0.3, 0.2)]]
 
 
+def test_short_roads_take_their_lines_along(spark):
+    """A road in one cell is matched with areas as it is; only the others are put together from several cells."""
+    batch = _roads(spark, ROADS + [(8, [[(0.1, 0.1), (0.2, 0.2)]])]).toArrow().combine_chunks().to_batches()
+    short = [way for b in cutting.short_roads(iter(batch), 1) for way in b.column("way_id").to_pylist()]
+    long = {way for b in cutting.road_cells(iter(batch), 1) for way in b.column("way_id").to_pylist()}
+    assert short == [2, 3, 4, 8] and long == {1, 5, 6, 7}
+
+
+def test_roads_are_cut_alike_in_small_and_large_batches(spark, monkeypatch):
+    near = SP.roads_near_areas(_areas(spark, AREAS), _roads(spark, ROADS), GridSpec(4)).where("cells is not null")
+    batches = near.orderBy("area_id", "way_id").toArrow().combine_chunks().to_batches()
+    together = [row for b in cutting.cut_roads(iter(batches), 4) for row in b.to_pylist()]
+    monkeypatch.setattr(cutting, "CHUNK", 1)
+    alone = [row for b in cutting.cut_roads(iter(batches), 4) for row in b.to_pylist()]
+    assert alone == together and {(r["area_id"], r["way_id"]) for r in alone} >= {("A", 1), ("A", 3), ("B", 7)}
+
+
 @pytest.fixture(scope="module")
 def brute_force(spark, sf001):
     """Pairs and clipped lengths of the sf0.001 roads and areas, by the quadratic method."""
