@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from veloscope.operators import aggregates as A
+from veloscope.operators import spatial as SP
 from veloscope.plans import jobs as J
 from veloscope.plans import network as N
 from veloscope.plans import run as RUN
-from veloscope.schemas import SUMMARY_COLUMNS
+from veloscope.schemas import AREAS, SUMMARY_COLUMNS
 from veloscope.session import read_table
 from veloscope.sources import osm
 from veloscope.streaming import changes as CH
@@ -54,6 +55,39 @@ def test_refresh_equals_full_run_over_changed_ways(spark, sf001, monkeypatch):
     assert spark_rows(got) == spark_rows(full.summary.select(*SUMMARY_COLUMNS))
 
 
+def test_refresh_finds_all_areas_of_a_way_edited_twice(spark, monkeypatch):
+    """A way moves from area a to b to c, each with one batch; a null and a repeated change come too."""
+    def square(x):
+        return [[[(x, 0.0), (x + 0.1, 0.0), (x + 0.1, 0.1), (x, 0.1), (x, 0.0)]]]
+
+    shapes = {"a": square(0.0), "b": square(1.0), "c": square(2.0), "d": square(3.0), "faulty": None}
+    areas = spark.createDataFrame([tuple({"area_id": a, "geometry": shape}.get(c) for c in AREAS.fieldNames())
+                                   for a, shape in shapes.items()], AREAS)
+    nodes = spark.createDataFrame([(2 * i + j, True, i + 0.04 + 0.01 * j, 0.05) for i in range(4) for j in (0, 1)],
+                                  "node_id long, visible boolean, lon double, lat double")
+    road = {"highway": "residential"}
+    base = spark.createDataFrame([(1, 1, 1, None, road, [0, 1]), (2, 1, 1, None, road, [6, 7])],
+                                 "way_id long, version int, changeset long, ts timestamp, tags map<string,string>, "
+                                 "refs array<long>")
+    table = CH.WayTable(spark, os.path.join(tempfile.mkdtemp(prefix="veloscope-edits-"), "ways"))
+    table.initialize(base)
+    store = RUN.Store(spark, tempfile.mkdtemp(prefix="veloscope-edits-"))
+    measured, counted = [], []
+    monkeypatch.setattr(RUN, "run_measurement", lambda store, affected, *args, **kwargs: measured.append(
+        {r.area_id for r in affected.collect()}))
+    area_cells = SP.area_cells
+    monkeypatch.setattr(SP, "area_cells", lambda *args: counted.append(1) or area_cells(*args))
+    for batch, refs in ((0, [2, 3]), (1, [4, 5])):
+        change = (batch, 1, batch + 2, "modify", 1, RUN_TS, RUN_TS, road, refs)
+        changes = spark.createDataFrame(
+            [change, change, (batch + 10, None, 1, "modify", 1, RUN_TS, RUN_TS, None, None)],
+            "change_id long, way_id long, version int, action string, changeset long, changed_at timestamp, "
+            "received_at timestamp, tags map<string,string>, refs array<long>")
+        CH.refresh_summaries(store, table, areas, changes, base, nodes, RUN_TS, batch)
+    assert measured == [{"a", "b"}, {"a", "b", "c"}]
+    assert len(counted) == 2  # once a batch
+
+
 def test_quick_road_km_within_one_percent(spark, sf001):
     areas, roads = J._areas(spark, sf001, RUN_TS), J._roads(spark, sf001)
     exact = {r.area_id: r for r in A.road_stats(N.highway_network(areas, roads)).collect()}
