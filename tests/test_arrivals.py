@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from helpers import duck_rows, spark_rows
 from veloscope.streaming import arrivals
@@ -72,3 +73,28 @@ def test_a_file_that_failed_half_way_is_taken_again(spark, feed, tmp_path, monke
     monkeypatch.undo()
     found = take_arrivals(spark, folder, names, out)
     assert sorted((r.change_id, r.version) for r in found.collect()) == [(1, 1), (2, 9), (4, 1), (5, 1)]
+
+
+def test_ids_are_kept_for_the_time_of_their_own_change(spark, tmp_path):
+    """Changes without an id count as one, those without a time never; a clock ahead of the feed forgets nothing."""
+    # 1 and 2 were made long before and long after their delivery, 3 in between.
+    _write(spark, tmp_path, "a.parquet", [(1, 0, 6, 1), (2, 60, 6, 1), (3, 5, 6, 1)])
+    _write(spark, tmp_path, "b.parquet", [(1, 0, 6.9, 2), (3, 5, 11.9, 2), (4, 5, 12, 1)])
+    _write(spark, tmp_path, "c.parquet", [(2, 60, 50, 2), (5, 49, 50, 1)])
+    _write(spark, tmp_path, "one.parquet", [(3, 5, 5.5, 1)])
+    rows = spark.read.parquet(str(tmp_path / "one.parquet"))
+    odd = rows.withColumn("change_id", F.lit(None).cast("long")).unionByName(
+        rows.withColumns({"change_id": F.lit(6).cast("long"), "changed_at": F.lit(None).cast("timestamp")}))
+    odd.unionByName(odd).coalesce(1).write.parquet(str(tmp_path / "d.parquet"))
+    out = str(tmp_path / "out")
+    found = take_arrivals(spark, str(tmp_path), ["d.parquet", "a.parquet", "b.parquet", "c.parquet"], out)
+    assert sorted((r.change_id or 0, r.version) for r in found.collect()) == [(i, 1) for i in range(6)]
+    held = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    assert {r.key.change_id for r in held.collect()} == {2, 5}
+
+
+def test_deliveries_are_compared_without_python(spark, feed):
+    folder, names = feed
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{folder}/{{{names[0]}}}")
+    plan = arrivals.first_deliveries(stream)._jdf.queryExecution().analyzed().toString()
+    assert "DeduplicateWithinWatermark" in plan and "Pandas" not in plan

stream_late_watermark: tell repeated deliveries apart with Spark's own operators

Symptom: taking the change feed in arrival order used far more CPU time than its few columns need, nearly all of it in Python.
Evidence: on sf0.1 it took 4637 CPU seconds per GB of input, 4207 of them in Python, which was called for every change id once when it came and once more when it was forgotten.
Fix: each arrival is first reduced to the earliest timely delivery of every change and stored; the stream then drops known ids with dropDuplicatesWithinWatermark, which keeps an id exactly as long as before.
Effect: at 1 GB of input CPU 5888 -> 491 s, shuffle 0.07 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 30071 -> 644 s, shuffle 0.38 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.48 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 34 -> 36 MB; with hot keys, at 1 GB of input CPU 5104 -> 608 s, shuffle 0.07 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,44 +8,45 @@ and the change's id is forgotten: the state holds the changes of that period onl
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ..sources import layers as L
 
 MAX_DELAY = _dt.timedelta(days=7)
 
 
+def _counts_until(max_delay: _dt.timedelta) -> Column:
+    return F.timestamp_micros(F.unix_micros("changed_at") + int(max_delay / _dt.timedelta(microseconds=1)))
+
+
+def earliest_deliveries(deliveries: DataFrame, max_delay: _dt.timedelta = MAX_DELAY) -> DataFrame:
+    """The earliest timely delivery of every change_id in a table of deliveries.
+
+    A delivery is timely if ``received_at`` is at most ``max_delay`` after ``changed_at``. Deliveries without
+    one of both times are never timely.
+    """
+    earliest = F.min_by(F.struct(*deliveries.columns), "received_at").alias("delivery")
+    return (deliveries.where(F.col("received_at") <= _counts_until(max_delay))
+            .groupBy("change_id").agg(earliest).select("delivery.*"))
+
+
 def first_deliveries(stream: DataFrame, max_delay: _dt.timedelta = MAX_DELAY) -> DataFrame:
     """The first timely delivery of every change_id in a stream of changes.
 
-    A delivery is timely if ``received_at`` is at most ``max_delay`` after ``changed_at``. Of the
-    deliveries in one micro-batch the earliest counts, whatever their order; ``received_at`` must grow
-    from one micro-batch to the next. Deliveries without one of both times are never timely.
+    Of several deliveries in one micro-batch any may be taken, so each micro-batch should hold the
+    :func:`earliest_deliveries` only; ``received_at`` must grow from one micro-batch to the next.
     """
-    delay = int(max_delay / _dt.timedelta(microseconds=1))
-
-    def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists:
-            return
-        earliest = rows.loc[[rows["received_at"].idxmin()]]
-        state.update((True,))
-        state.setTimeoutTimestamp(int(earliest["forget_ms"].iloc[0]))
-        yield earliest.drop(columns="forget_ms")
-
-    counts_until = F.unix_micros("changed_at") + delay
-    timely = (stream.withWatermark("received_at", "0 seconds")
-              .where(F.unix_micros("received_at") <= counts_until)
-              .withColumn("forget_ms", F.ceil(counts_until / 1000).cast("long")))
-    return timely.groupBy("change_id").applyInPandasWithState(
-        first, stream.schema, "known boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    timely = (stream.withColumn("clock", F.col("received_at")).withWatermark("clock", "0 seconds")
+              .withColumn("counts_until", _counts_until(max_delay))
+              .where(F.col("clock") <= F.col("counts_until")))
+    # Time passes as deliveries come in, but an id is kept until its own last moment: the watermark of
+    # the one column is compared with the other.
+    return (timely.withMetadata("counts_until", timely.schema["clock"].metadata).drop("clock")
+            .dropDuplicatesWithinWatermark(["change_id"]).drop("counts_until"))
 
 
 def take_arrivals(spark: SparkSession, folder: str, arrivals: list[str], out: str,
@@ -58,10 +59,11 @@ def take_arrivals(spark: SparkSession, folder: str, arrivals: list[str], out: st
     """
     schema = spark.read.parquet(f"{folder}/{arrivals[0]}").schema
     for name in arrivals:
-        # The source orders files by the time they were written, which copies lose, so it is shown one at
-        # a time and remembers those it has read. Braces make the path a pattern: a file that a stop
-        # left half done is then read again by its own name, whichever file is shown first.
-        stream = spark.readStream.schema(schema).parquet(f"{folder}/{{{name}}}")
+        # The source orders files by the time they were written, which copies lose, so it is shown one
+        # arrival at a time and remembers those it has read. Braces make the path a pattern: an arrival that
+        # a stop left half done is then read again by its own name, whichever is shown first.
+        earliest = _stored_earliest(spark, f"{folder}/{name}", schema, f"{out}/earliest/{name}", max_delay)
+        stream = spark.readStream.schema(schema).parquet(f"{out}/earliest/{{{name}}}/{earliest}")
         query = (first_deliveries(stream, max_delay).writeStream.format("parquet").outputMode("append")
                  .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/changes")
                  .trigger(availableNow=True).start())
@@ -69,6 +71,17 @@ def take_arrivals(spark: SparkSession, folder: str, arrivals: list[str], out: st
     return spark.read.schema(schema).parquet(f"{out}/changes")
 
 
+def _stored_earliest(spark: SparkSession, arrival: str, schema: T.StructType, path: str,
+                     max_delay: _dt.timedelta) -> str:
+    """Store the earliest deliveries of an arrival file in a folder under ``path``, once; the folder's name."""
+    for name in sorted(L.list_dir_names(spark, path)):
+        if L.path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return name
+    name = uuid.uuid4().hex[:8]
+    earliest_deliveries(spark.read.schema(schema).parquet(arrival), max_delay).write.parquet(f"{path}/{name}")
+    return name
+
+
 # Reference SQL (DuckDB) of the first timely deliveries, over all arrival files as views.
 FIRST_DELIVERIES_SQL = """
 WITH deliveries AS (
