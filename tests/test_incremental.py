@@ -88,6 +88,27 @@ def test_refresh_finds_all_areas_of_a_way_edited_twice(spark, monkeypatch):
     assert len(counted) == 2  # once a batch
 
 
+def test_roads_are_worked_out_once(spark, monkeypatch):
+    """Made-up roads that an aggregation yields come to the clipping stored."""
+    square = [[[(0.0, 0.0), (0.1, 0.0), (0.1, 0.1), (0.0, 0.1), (0.0, 0.0)]]]
+    areas = spark.createDataFrame([tuple({"area_id": "a", "country": "Made-up", "geometry": square}.get(c)
+                                         for c in AREAS.fieldNames())], AREAS)
+    rows = spark.createDataFrame([(1, [[(0.01, 0.05), (0.02, 0.05)]])] * 2,
+                                 "way_id long, geometry array<array<struct<x:double,y:double>>>")
+    roads = rows.groupBy("way_id").agg(F.first("geometry").alias("geometry"))
+    given = []
+
+    def clip(areas, roads, settings):
+        given.append(roads)
+        _killed()
+
+    monkeypatch.setattr(N, "highway_network", clip)
+    with pytest.raises(KeyboardInterrupt):
+        RUN.run_measurement(RUN.Store(spark, tempfile.mkdtemp(prefix="veloscope-roads-")), areas, roads, RUN_TS)
+    assert given[0].count() == 1
+    assert "Aggregate" not in given[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_quick_road_km_within_one_percent(spark, sf001):
     areas, roads = J._areas(spark, sf001, RUN_TS), J._roads(spark, sf001)
     exact = {r.area_id: r for r in A.road_stats(N.highway_network(areas, roads)).collect()}
